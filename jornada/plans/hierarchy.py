@@ -495,3 +495,32 @@ FROM company_history
 WHERE name IS NOT NULL AND (lower(name) LIKE '%delete%' OR lower(name) LIKE '%on-hold%'
       OR lower(name) LIKE '%prova%')
 """
+
+
+def company_ancestry(spark: SparkSession, src: str) -> DataFrame:
+    """All ancestors of each company through current parent links, with the fewest links.
+
+    Breadth-first joins over the link table; a cycle makes a company its own
+    ancestor, and ancestors without rows of their own still appear.
+    """
+    from jornada.operators.graph import reachable
+    from jornada.sources.tables import current_rows
+
+    links = current_rows(scan_current(spark, src, "company_history")).where(
+        F.col("parent_id").isNotNull()
+    ).select(F.col("id").alias("src"), F.col("parent_id").alias("dst"))
+    r = reachable(links)
+    return r.select(F.col("src").alias("id"), F.col("dst").alias("ancestor_id"), "distance")
+
+
+COMPANY_ANCESTRY_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT id, parent_id FROM company_history
+  WHERE dt_end = TIMESTAMP '9999-12-31 00:00:00' AND parent_id IS NOT NULL),
+walk(id, ancestor_id, distance) AS (
+  SELECT id, parent_id, 1 FROM links
+  UNION
+  SELECT w.id, l.parent_id, w.distance + 1 FROM walk w JOIN links l ON l.id = w.ancestor_id
+  WHERE w.distance < 64)
+SELECT id, ancestor_id, CAST(min(distance) AS INTEGER) AS distance FROM walk GROUP BY 1, 2
+"""
