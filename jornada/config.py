@@ -13,13 +13,16 @@ class RunConfig:
     ``calendar_start``/``calendar_end`` bound the calendar; ``as_of`` is
     "today" (days after it are never produced by the as-of products);
     ``lookback`` is how many days before ``as_of`` an incremental refresh
-    recomputes.
+    recomputes.  ``history_start`` is the first day of the full calendar when
+    this run covers only a refresh window (rules that look at every calendar
+    day, such as which landing pages ever belong to a community, use it).
     """
 
     calendar_start: dt.date = dt.date(2024, 1, 1)
     calendar_end: dt.date = dt.date(2024, 6, 30)
     as_of: dt.date = dt.date(2024, 6, 30)
     lookback: int = 5
+    history_start: dt.date | None = None
 
     @property
     def to_today(self) -> dt.date:
@@ -30,10 +33,16 @@ class RunConfig:
     def window_start(self) -> dt.date:
         return self.as_of - dt.timedelta(days=self.lookback)
 
+    @property
+    def full_start(self) -> dt.date:
+        return self.history_start or self.calendar_start
+
     def window(self) -> "RunConfig":
         """The same run restricted to the refresh window."""
         return dataclasses.replace(
-            self, calendar_start=max(self.calendar_start, self.window_start)
+            self,
+            calendar_start=max(self.calendar_start, self.window_start),
+            history_start=self.full_start,
         )
 
 

@@ -144,7 +144,9 @@ def community_daily(
         F.col("partner_id").alias("community_id_partner"),
     )
 
-    linked_pages = clean_at_level(comp, "community").select(
+    # A landing page links on any calendar day, not only the days being built.
+    every_day = company_ranges(spark, src, cfg.full_start, hi)
+    linked_pages = clean_at_level(every_day, "community").select(
         F.col("landing_page_id").alias("lp")
     ).where(F.col("lp").isNotNull()).distinct()
     map_only = places.join(linked_pages, F.col("landing_id") == F.col("lp"), "left_anti")
@@ -292,7 +294,8 @@ def community_departures(spark: SparkSession, src: str, cfg: RunConfig = DEFAULT
 
 
 def coordinator_rollup(
-    spark: SparkSession, src: str, members: DataFrame, capital: DataFrame, cfg: RunConfig = DEFAULT
+    spark: SparkSession, src: str, cfg: RunConfig = DEFAULT,
+    members: DataFrame | None = None, capital: DataFrame | None = None,
 ) -> DataFrame:
     """Per day and coordinator: present communities, their members and capital.
 
@@ -301,7 +304,12 @@ def coordinator_rollup(
     sr_amount_untaxed``); both have one row per day and company, so each
     community adds its figures once per group.
     """
+    from jornada.plans.capital import share_capital_daily
+    from jornada.plans.members import members_daily
+
     lo, hi = cfg.calendar_start, cfg.calendar_end
+    members = members if members is not None else members_daily(spark, src, cfg)
+    capital = capital if capital is not None else share_capital_daily(spark, src, cfg)
     pres = present_communities(spark, src, lo, hi).select(
         "data", F.col("parent_id").alias("id_coordinator"), "id"
     ).distinct()
