@@ -50,10 +50,22 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def clustered(df: DataFrame, day: str, keys: Sequence[str]) -> DataFrame:
-    """Lay rows out by day and entity: range-partitioned, sorted within tasks."""
+def clustered(df: DataFrame, day: str, keys: Sequence[str], files_per_day: int = 4) -> DataFrame:
+    """Lay rows out by day and entity.
+
+    Rows are hash-partitioned on the day and a bucket of the entity key, so a
+    day is spread over at most ``files_per_day`` tasks (no single task holds a
+    whole large day) and each task writes few day folders; rows are sorted by
+    day and entity within each file.  Unlike range partitioning this needs no
+    sampling pass, which would compute the product twice.
+    """
     cols = [day, *keys]
-    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    if keys:
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(files_per_day))
+        parted = df.repartition(F.col(day), bucket)
+    else:
+        parted = df.repartition(F.col(day))
+    return parted.sortWithinPartitions(*cols)
 
 
 def replace_days(df: DataFrame, path: str, day: str = "data", keys: Sequence[str] = ()) -> None:
