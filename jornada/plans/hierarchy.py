@@ -475,6 +475,11 @@ FROM pres p WHERE p.data >= DATE '2024-01-01'
 GROUP BY p.data, p.parent_id
 """
 
+COORDINATOR_COMMUNITY_COUNTS_WINDOW_SQL = f"""
+SELECT * FROM ({COORDINATOR_COMMUNITY_COUNTS_SQL}) c
+WHERE c.data BETWEEN DATE '2024-06-25' AND DATE '2024-06-30'
+"""
+
 COMMUNITY_DEPARTURES_SQL = f"""
 WITH {PRESENCE_CTE}
 SELECT y.data + 1 AS data, y.id AS id_community, min(y.parent_id) AS id_coordinator
