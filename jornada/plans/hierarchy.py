@@ -537,3 +537,36 @@ walk(id, ancestor_id, distance) AS (
   WHERE w.distance < 64)
 SELECT id, ancestor_id, CAST(min(distance) AS INTEGER) AS distance FROM walk GROUP BY 1, 2
 """
+
+
+def community_presence_spans(spark: SparkSession, src: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Per clean community, each maximal run of consecutive calendar days it is present.
+
+    The day ranges of its clean community versions are merged per id
+    (overlapping or adjacent ranges join), so no day is expanded; ``days`` is
+    the length of the run.  Tells how long communities stay and when they
+    leave and come back.
+    """
+    from jornada.operators.intervals import merge_intervals
+
+    lo, hi = cfg.calendar_start, cfg.calendar_end
+    c = clean_at_level(company_ranges(spark, src, lo, hi), "community").select(
+        "id", "first_day", F.date_add("last_day", 1).alias("end_excl")
+    )
+    runs = merge_intervals(c, ["id"], "first_day", "end_excl", "first_day", "end_excl")
+    return runs.select(
+        F.col("id").alias("id_community"),
+        "first_day",
+        F.date_sub("end_excl", 1).alias("last_day"),
+        F.datediff("end_excl", "first_day").cast("bigint").alias("days"),
+    )
+
+
+COMMUNITY_PRESENCE_SPANS_SQL = f"""
+WITH {CALENDAR_CTE},
+p AS (SELECT DISTINCT d.data, c.id FROM cal d JOIN company_history c ON c.dt_start <= d.data AND d.data < c.dt_end
+      WHERE c.hierarchy_level = 'community' AND {CLEAN.format(t='c')}),
+g AS (SELECT id, data, data - CAST(row_number() OVER (PARTITION BY id ORDER BY data) AS INTEGER) AS grp FROM p)
+SELECT id AS id_community, min(data) AS first_day, max(data) AS last_day, count(*) AS days
+FROM g GROUP BY id, grp
+"""

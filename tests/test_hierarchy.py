@@ -1,7 +1,10 @@
+import os
+
 import pytest
 
 from jornada.plans import hierarchy as h
 from tests.compare import assert_same_bag
+from tests.conftest import duck_for
 
 CASES = [
     ("history_in_range", h.history_in_range, h.HISTORY_IN_RANGE_SQL),
@@ -13,9 +16,15 @@ CASES = [
     ("community_departures", h.community_departures, h.COMMUNITY_DEPARTURES_SQL),
     ("region_rollup", h.region_rollup, h.REGION_ROLLUP_SQL),
     ("name_marker_audit", h.name_marker_audit, h.NAME_MARKER_AUDIT_SQL),
+    ("community_presence_spans", h.community_presence_spans, h.COMMUNITY_PRESENCE_SPANS_SQL),
+    ("coordinator_community_counts_odd", h.coordinator_community_counts, h.COORDINATOR_COMMUNITY_COUNTS_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, src, duck, name, fn, sql):
-    assert_same_bag(fn(spark, src), duck, sql)
+    if name.endswith("_odd"):
+        odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+        assert_same_bag(fn(spark, odd), duck_for(odd), sql)
+    else:
+        assert_same_bag(fn(spark, src), duck, sql)
