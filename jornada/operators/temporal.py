@@ -152,26 +152,3 @@ def fill_empty_days(
     for k, t in key_cols:
         pads = pads.withColumn(k, F.lit(None).cast(t))
     return daily.unionByName(pads, allowMissingColumns=True)
-
-
-def day_over_day(
-    df: DataFrame,
-    keys: Sequence[str],
-    day: str = DAY,
-    prev_suffix: str = "_prev",
-    how: str = "left",
-) -> DataFrame:
-    """Join each row to the same key on the previous calendar day.
-
-    A self-join on ``day - 1`` rather than ``lag``: ``lag`` would pair a row
-    with an older day across a gap.  ``how="full"`` also reports keys that
-    disappeared (their ``day`` is then the day after the last one seen).
-    Columns of the previous day get ``prev_suffix``.
-    """
-    prev = df.select(
-        *[F.col(c).alias(c + prev_suffix) for c in df.columns],
-    ).withColumn("__next_day", F.date_add(F.col(day + prev_suffix), 1))
-    cond = (F.col(day) == F.col("__next_day"))
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(k + prev_suffix))
-    return df.join(prev, cond, how)

@@ -8,7 +8,6 @@ partitions) so a day-and-entity lookup reads few row groups.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -109,11 +108,3 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose an unstored result under a name; readers query it by that name."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(path.replace("file:", "", 1)) if "://" not in path else False
-
-
-def lit_null(t: str):
-    return F.lit(None).cast(t)
