@@ -67,15 +67,28 @@ def clustered(df: DataFrame, day: str, keys: Sequence[str], files_per_day: int =
     return parted.sortWithinPartitions(*cols)
 
 
-def replace_days(df: DataFrame, path: str, day: str = "data", keys: Sequence[str] = ()) -> None:
+def files_per_day(spark: SparkSession, n_days: int | None) -> int:
+    """Buckets per day so that a write over ``n_days`` days uses about as many tasks
+    as the session's shuffle partitions: a full rebuild of many days writes one
+    file per day, a refresh of a few days spreads each day over many tasks."""
+    if not n_days:
+        return 4
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, parts // n_days)
+
+
+def replace_days(
+    df: DataFrame, path: str, day: str = "data", keys: Sequence[str] = (), n_days: int | None = None
+) -> None:
     """Replace every stored row of each day present in ``df``; keep other days.
 
     Dynamic partition overwrite is set on the write itself, so a static
     overwrite (which would erase all other days) can never happen.  A day
-    absent from ``df`` keeps its stored rows.
+    absent from ``df`` keeps its stored rows.  ``n_days``, the number of days
+    written, sizes the buckets per day.
     """
     (
-        clustered(df, day, keys)
+        clustered(df, day, keys, files_per_day(df.sparkSession, n_days))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day)
