@@ -116,7 +116,7 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, pairs: int = 4, rate: f
     tables = np.zeros((len(MEASURES), BINS))
     share = (y.sum() + 1) / (len(y) + 2)
     model = Model(edges, tables, [], np.zeros((0, BINS, BINS)), float(np.log(share / (1 - share))))
-    if y.min(initial=1) == y.max(initial=0):
+    if len(np.unique(y)) < 2:
         return model
     bins, total = model.bins(x), np.full(len(y), model.base)
 
