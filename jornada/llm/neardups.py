@@ -30,8 +30,8 @@ _MOST_BITS = 40
 _LARGE = 50
 #: Members of a large bucket that one task compares with as many others.
 _BLOCK = 500
-#: Pairs of ids up to this number (3 MB) are sent to every task; more are joined by a shuffle.
-_SENT_ROWS = 200_000
+#: Ids or pairs of ids up to this number (16 MB) are sent to every task; more are joined by a shuffle.
+_SENT_ROWS = 1_000_000
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     central = members.groupBy("node").agg(F.sum("size").alias("shares"))
     nodes = stored(central.join(sets.select("node", "bits", "n_shingles"), "node"), "nodes")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    texts = stored(texts.join(nodes.select("node").distinct(), "node", "left_semi"), "texts")
+    texts = stored(texts.join(_sent(nodes.select("node").distinct(), nodes.count()), "node", "left_semi"), "texts")
 
     links = tested = None
     labels = nodes.select("node", F.col("node").alias("component")).distinct()
