@@ -61,6 +61,10 @@ def compact_windows(values: np.ndarray, first: np.ndarray, width: int) -> tuple[
     low[np.arange(len(low)) + width > ends] = 0
     pad = np.zeros(width - 1, np.uint64)
     at = np.flatnonzero(_slide(np.concatenate((pad, low, pad)), width, np.maximum) == values)
+    # Words repeated without end have equal shingles in a row; one for each passage length will do.
+    new = np.append(True, values[1:] != values[:-1])
+    begins = np.flatnonzero(new)
+    at = at[(at - begins[np.searchsorted(begins, at, "right") - 1]) % width == 0]
     text = np.searchsorted(first, at, "right") - 1
     # A value below all others between two texts keeps their trees apart.
     places = np.insert(at, np.flatnonzero(np.diff(text)) + 1, -1)
@@ -127,7 +131,7 @@ def shared_passages(docs: DataFrame, n_words: int = WORDS) -> DataFrame:
     don't count.  Needs distinct ``doc_id``s; rows without one, and null or short
     texts, share nothing.
     """
-    found = stored(windows(docs, n_words), "windows")
+    found = windows(docs, n_words).repartition("key")  # dealt out once, for the aggregate and the join
     source = F.min(F.struct("doc_id", "at", "word", "start", "end")).alias("s")
     sources = found.groupBy("key").agg(source, F.max("doc_id").alias("last")).where("s.doc_id != last").drop("last")
     hits = found.join(sources, "key").where(F.col("doc_id") != F.col("s.doc_id"))
