@@ -61,10 +61,13 @@ def last_day_on_or_before(c) -> Column:
 
 
 def ts(value: dt.date | dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal; dates are read as midnight."""
+    """A ``timestamp_ntz`` literal; dates are read as midnight.
+
+    It is built from text: a Python datetime would be shifted by the session's time zone.
+    """
     if not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def month_start(c) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jornada.config import DEFAULT, RunConfig
+from jornada.functions.days import ts
 from jornada.operators.graph import follow_links
 from jornada.operators.history import closed_by_deletion, number_captures, replay_captures
 from jornada.operators.temporal import day_range, expand_days
@@ -142,9 +143,9 @@ def apply_captures(
     caps_all = scan_current(spark, src, "pack_captures")
     pending = caps_all
     if applied is not None:
-        pending = pending.where(F.col("captured_at") > F.lit(applied).cast("timestamp_ntz"))
+        pending = pending.where(F.col("captured_at") > ts(applied))
     if upto is not None:
-        pending = pending.where(F.col("captured_at") <= F.lit(upto).cast("timestamp_ntz"))
+        pending = pending.where(F.col("captured_at") <= ts(upto))
     newest = pending.agg(F.max("captured_at").alias("m")).collect()[0]["m"]
     if newest is None:
         return spark.read.parquet(path).select(*HISTORY_COLUMNS) if path else None
@@ -155,11 +156,11 @@ def apply_captures(
     if path is not None:
         old = spark.read.parquet(path).select(*HISTORY_COLUMNS)
         seed = old.where(F.col("valid_to").isNull()).select(
-            F.lit(applied).cast("timestamp_ntz").alias("captured_at"), "contract_id", *TRACKED,
+            ts(applied).alias("captured_at"), "contract_id", *TRACKED,
             F.col("valid_from").alias("origin"),
         )
         rows = rows.unionByName(seed)
-        instants = instants.unionByName(spark.range(1).select(F.lit(applied).cast("timestamp_ntz").alias("captured_at")))
+        instants = instants.unionByName(spark.range(1).select(ts(applied).alias("captured_at")))
     caps = number_captures(instants)
     fresh = replay_captures(rows, caps, "contract_id", TRACKED, origin="origin").select(*HISTORY_COLUMNS)
     result = fresh if old is None else old.where(F.col("valid_to").isNotNull()).unionByName(fresh)
@@ -210,7 +211,7 @@ def pack_history_backfill(spark: SparkSession, src: str, history: DataFrame | No
     first_capture = scan_current(spark, src, "pack_captures").agg(F.min("captured_at")).first()[0]
     frozen = (
         pack_assignments(spark, src)
-        .withColumn("fc", F.lit(first_capture).cast("timestamp_ntz"))
+        .withColumn("fc", ts(first_capture))
         .select(
             "contract_id", "community_company_id", "status", "pack_servicios", "date_start", "date_end",
             F.lit(None).cast("bigint").alias("successor_contract_id"), "create_date",
@@ -243,7 +244,7 @@ def pack_daily(
     lo, hi = cfg.calendar_start, cfg.to_today
     h = history if history is not None else pack_history(spark, src)
     h = h.where((F.col("rn") == 1) & F.col("successor_contract_id").isNull()).withColumn(
-        "__to", F.coalesce(F.col("valid_to"), F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz"))
+        "__to", F.coalesce(F.col("valid_to"), ts(dt.datetime(9999, 12, 31)))
     )
     days = expand_days(
         day_range(h, lo, hi, start="valid_from", end="__to").select(

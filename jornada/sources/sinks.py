@@ -104,15 +104,19 @@ def read_days(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 def store_daily(
     spark: SparkSession, df: DataFrame, name: str, keys: Sequence[str] = (), path: str | None = None
 ) -> DataFrame:
-    """Write a daily product partitioned by day and return the stored table."""
-    path = path or session_folder(spark, name)
+    """Write a daily product partitioned by day and return the stored table.
+
+    Without a ``path`` each call gets a folder of its own, so it neither holds
+    another run's days nor takes away files that an earlier result still reads.
+    """
+    path = path or new_folder(spark, name)
     replace_days(df, path, "data", keys)
     return read_days(spark, path, df)
 
 
 def store_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Overwrite a whole table and return the stored table."""
-    path = path or session_folder(spark, name)
+    """Overwrite a whole table, by default a new one, and return the stored table."""
+    path = path or new_folder(spark, name)
     write_table(df, path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 

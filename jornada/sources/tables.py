@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jornada.functions.days import ts
 from jornada.sources.schemas import schema_of
 
 # Open versions carry this end bound; "current" rows are the ones that end here.
@@ -39,14 +40,14 @@ def scan_history(
 def in_range(lo: dt.date, hi: dt.date, start: str = "dt_start", end: str = "dt_end") -> Column:
     lo_ts = dt.datetime.combine(lo, dt.time())
     hi_ts = dt.datetime.combine(hi, dt.time())
-    return (F.col(start) <= F.lit(hi_ts).cast("timestamp_ntz")) & (
-        F.col(end) >= F.lit(lo_ts).cast("timestamp_ntz")
+    return (F.col(start) <= ts(hi_ts)) & (
+        F.col(end) >= ts(lo_ts)
     )
 
 
 def current_rows(df: DataFrame, end: str = "dt_end") -> DataFrame:
     """Rows whose version is still open (end bound at the far-future sentinel)."""
-    return df.where(F.col(end) == F.lit(OPEN_END).cast("timestamp_ntz"))
+    return df.where(F.col(end) == ts(OPEN_END))
 
 
 def calendar_spine(spark: SparkSession, lo: dt.date, hi: dt.date) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jornada.functions.days import ts
 from jornada.operators.history import number_captures, replay_captures
 from jornada.plans import packs
 from jornada.plans.usage import ASSET_STATES, BANK_STATES, TAX_STATES, TAX_TYPES
@@ -216,7 +217,7 @@ def pack_changes_stream(
         applied, path = packs.stored_state(spark, state)
         b = batch
         if applied is not None:
-            b = b.where(F.col("captured_at") > F.lit(applied).cast("timestamp_ntz"))
+            b = b.where(F.col("captured_at") > ts(applied))
         newest = b.agg(F.max("captured_at")).first()[0]
         if newest is None:
             return
@@ -228,12 +229,12 @@ def pack_changes_stream(
             old = spark.read.parquet(path).select(*packs.HISTORY_COLUMNS)
             rows = rows.unionByName(
                 old.where(F.col("valid_to").isNull()).select(
-                    F.lit(applied).cast("timestamp_ntz").alias("captured_at"), "contract_id", *packs.TRACKED,
+                    ts(applied).alias("captured_at"), "contract_id", *packs.TRACKED,
                     F.col("valid_from").alias("origin"),
                 )
             )
             seed_instants = instants.unionByName(
-                spark.range(1).select(F.lit(applied).cast("timestamp_ntz").alias("captured_at"))
+                spark.range(1).select(ts(applied).alias("captured_at"))
             )
         fresh = replay_captures(rows, number_captures(seed_instants), "contract_id", packs.TRACKED,
                                 origin="origin").select(*packs.HISTORY_COLUMNS)
