@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from jornada.llm import words as W
 from jornada.llm.minhash import sketch
-from jornada.llm.tables import stored
+from jornada.llm.tables import sent, stored
 
 ROUNDS = 4
 #: A similarity of 0.75 gives 16 different bits of 128 on average; 40 or more have a probability of 1 in 10**9.
@@ -30,8 +30,6 @@ _MOST_BITS = 40
 _LARGE = 50
 #: Members of a large bucket that one task compares with as many others.
 _BLOCK = 500
-#: Ids or pairs of ids up to this number (16 MB) are sent to every task; more are joined by a shuffle.
-_SENT_ROWS = 1_000_000
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -52,16 +50,15 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _sent(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= _SENT_ROWS else df
-
-
 def _sets(column: pa.Array) -> list[np.ndarray]:
     return [x for _, _, *part in W.slices(column) for x in W.shingle_sets(*part)]
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose texts' full shingle sets are similar enough."""
+    """Those of the pairs ``a``, ``b`` whose texts' full shingle sets are similar enough.
+
+    Texts of ``a`` travel once for each pair, those of ``b`` once in all: leaders belong in ``b``.
+    """
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,10 +70,9 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     n = pairs.count()
-    ids = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = texts.join(_sent(ids, n), "node", "left_semi")
-    both = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")).join(_sent(pairs, n), "a")
-    both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    both = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")).join(sent(pairs, n), "a")
+    leaders = texts.join(sent(pairs.select(F.col("b").alias("node")).distinct(), n), "node", "left_semi")
+    both = both.join(leaders.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long"), "links")
 
 
@@ -149,7 +145,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     central = members.groupBy("node").agg(F.sum("size").alias("shares"))
     nodes = stored(central.join(sets.select("node", "bits", "n_shingles"), "node"), "nodes")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    texts = stored(texts.join(_sent(nodes.select("node").distinct(), nodes.count()), "node", "left_semi"), "texts")
+    texts = stored(texts.join(sent(nodes.select("node").distinct(), nodes.count()), "node", "left_semi"), "texts")
 
     links = tested = None
     labels = nodes.select("node", F.col("node").alias("component")).distinct()
@@ -172,12 +168,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             small = here.where("NOT large").select("band", "x")
             pairs = small.join(small.select("band", F.col("x").alias("y")), "band").where((F.col("x.component") < F.col("y.component")) & _could_link("x", "y"))
             pairs = pairs.select(F.col("x.node").alias("node"), F.col("y.node").alias("leader"))
-        pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+        pairs = pairs.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
         pairs = stored(pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs, "pairs")
         if turn < ROUNDS and pairs.isEmpty():
             continue
         found = _links(pairs, texts)
         found = found.union(blocks) if turn == ROUNDS else found
+        pairs = pairs.union(pairs.select("b", "a"))
         links, tested = (links.union(found), tested.union(pairs)) if links else (found, pairs)
         labels = components(links)
 

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jornada.sources.sinks import new_folder
 
+#: Rows of ids up to this number (16 to 50 MB) are sent to every task; more are joined by a shuffle.
+SENT_ROWS = 1_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes a table to the session's shared folder and reads it back.
@@ -17,3 +21,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent(df: DataFrame, rows: int) -> DataFrame:
+    """A table of ids for a join, of ``rows`` rows at most; small enough ones go to every task."""
+    return F.broadcast(df) if rows <= SENT_ROWS else df
