@@ -4,8 +4,9 @@ Each of a few hash functions gives every five-word shingle a value.  The
 smallest value of a stretch of text is its signature, and the stretches with
 the same smallest shingle form one compact window, a node of the Cartesian tree
 over the values.  Only nodes wide enough for a passage matter, about two for
-each passage length.  Windows with equal signatures are joined, and where
-enough hash functions agree on a place, the words there are compared.
+each passage length.  A first pass over the texts finds the signatures that
+several documents have, a second one keeps their windows.  Those are joined, and
+where enough hash functions agree on a place, the words there are compared.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jornada.llm import words as W
-from jornada.llm.tables import stored
+from jornada.llm.tables import sent, stored
 
 WORDS = 50
 HASHES, AGREE = 4, 2
@@ -131,23 +132,26 @@ def shared_passages(docs: DataFrame, n_words: int = WORDS) -> DataFrame:
     don't count.  Needs distinct ``doc_id``s; rows without one, and null or short
     texts, share nothing.
     """
-    found = windows(docs, n_words).repartition("key")  # dealt out once, for the aggregate and the join
-    source = F.min(F.struct("doc_id", "at", "word", "start", "end")).alias("s")
-    sources = found.groupBy("key").agg(source, F.max("doc_id").alias("last")).where("s.doc_id != last").drop("last")
-    hits = found.join(sources, "key").where(F.col("doc_id") != F.col("s.doc_id"))
+    found = windows(docs, n_words)
+    shared = found.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id != last").drop("last")
+    shared = stored(shared, "signatures")
+    n = shared.count()
+    hits = stored(found.join(sent(shared, n), "key"), "windows")
+    sources = hits.where("doc_id = source_id").groupBy("key").agg(F.min(F.struct("at", "word", "start", "end")).alias("s"))
     bit = F.pow(F.lit(2), F.pmod("key", F.lit(4))).cast("int")
-    places = hits.groupBy("doc_id", F.col("s.doc_id").alias("source_id"), (F.col("at") - F.col("s.at")).alias("shift")).agg(
+    places = hits.where("doc_id != source_id").join(sent(sources, n), "key").groupBy("doc_id", "source_id", (F.col("at") - F.col("s.at")).alias("shift")).agg(
         F.bit_count(F.bit_or(bit)).alias("agree"), F.min("word").alias("word"), F.min("start").alias("start"), F.max("end").alias("end"),
         F.min("s.word").alias("s_word"), F.min("s.start").alias("s_start"), F.max("s.end").alias("s_end"),
     ).where(F.col("agree") >= AGREE)
     places = stored(places, "places")
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    involved = places.select("doc_id").union(places.select("source_id")).distinct()
-    texts = stored(texts.join(involved, "doc_id", "left_semi"), "texts")
-    part = lambda text, start, end: F.col(text).substr(F.col(start) + 1, F.col(end) - F.col(start))
-    both = places.join(texts, "doc_id").withColumn("text", part("text", "start", "end"))
-    both = both.join(texts.select(F.col("doc_id").alias("source_id"), F.col("text").alias("s_text")), "source_id").withColumn("s_text", part("s_text", "s_start", "s_end"))
+    # Only the passages travel, not the texts around them.
+    texts, n = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), places.count()
+    place = ["doc_id", "source_id", "shift"]
+    part = lambda text, start, end: F.col(text).substr(F.col(start) + 1, F.col(end) - F.col(start)).alias(text)
+    own = texts.join(sent(places.select(*place, "word", "s_word", "start", "end"), n), "doc_id").select(*place, "word", "s_word", "start", part("text", "start", "end"))
+    theirs = texts.toDF("source_id", "s_text").join(sent(places.select(*place, "s_start", "s_end"), n), "source_id").select(*place, part("s_text", "s_start", "s_end"))
+    both = own.join(theirs, place)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
