@@ -1,4 +1,4 @@
-"""Approximate distinct counts that stay exact for small groups."""
+"""Approximate distinct counts from one sketch per group."""
 
 from __future__ import annotations
 
@@ -8,29 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(
-    df: DataFrame, keys: Sequence[str], value: str, out: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct ``value`` count per group: a HyperLogLog++ estimate for large groups,
-    an exact count for groups whose estimate is below ``exact_below``.
+def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, out: str, lg_k: int = 14) -> DataFrame:
+    """Distinct ``value`` count per group, estimated by a HyperLogLog sketch of ``2 ** lg_k`` slots.
 
-    Sketches merge map-side, so a group holding a large share of the rows
-    ships one sketch per task rather than its values.  Small counts are where
-    a sketch's collisions cost most relative error (3 read as 2 is a third
-    off), so those groups, whose rows are few by definition, are counted
-    exactly in a second pass restricted to them.
+    The standard error is about 0.65% with 14.  A sketch of few values keeps a
+    list of them, so small counts are right after rounding.  Sketches merge
+    before the shuffle, so a group holding a large share of the rows ships one
+    sketch per task rather than its values.
     """
-    keys = list(keys)
     rows = df.where(F.col(value).isNotNull())
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("__est"))
-    alias = {k: f"__k{i}" for i, k in enumerate(keys)}
-    small = est.where(F.col("__est") < exact_below).select(*[F.col(k).alias(alias[k]) for k in keys])
-    exact = (
-        rows.join(small, [F.col(k).eqNullSafe(F.col(alias[k])) for k in keys], "left_semi")
-        .groupBy(*[F.col(k).alias(alias[k]) for k in keys])
-        .agg(F.count_distinct(value).alias("__exact"))
-    )
-    joined = est.join(exact, [F.col(k).eqNullSafe(F.col(alias[k])) for k in keys], "left")
-    return joined.select(
-        *keys, F.coalesce(F.col("__exact"), F.col("__est")).cast("bigint").alias(out)
-    )
+    return rows.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("bigint").alias(out))

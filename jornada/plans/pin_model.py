@@ -40,7 +40,8 @@ def place_labels(places: DataFrame) -> DataFrame:
 
 def place_features(spark: SparkSession, src: str) -> DataFrame:
     places = scan_current(spark, src, "place_history")
-    w = Window.partitionBy("id").orderBy(F.col("dt_start").desc_nulls_last())
+    # Every column decides ties, so the same rows give the same features.
+    w = Window.partitionBy("id").orderBy(F.col("dt_start").desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in places.columns])
     latest = places.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select(
         F.col("id").alias("place_id"),
         F.coalesce(F.col("completed_percentage").cast("double"), F.lit(-1.0)).alias("pct"),

@@ -21,12 +21,15 @@ def output_root(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir``, which a cluster points at shared
     storage.  Only when it is unset (a local session) a fresh local folder is
-    made and registered as the checkpoint folder.
+    made and registered as the checkpoint folder; on a cluster, whose machines
+    would not see each other's files, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="jornada-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
