@@ -135,11 +135,11 @@ def shared_passages(docs: DataFrame, n_words: int = WORDS) -> DataFrame:
     found = windows(docs, n_words)
     shared = found.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id != last").drop("last")
     shared = stored(shared, "signatures")
-    n = shared.count()
-    hits = stored(found.join(sent(shared, n), "key"), "windows")
+    # Always a sorted join: it has the same cost per document at every size, and adaptive execution splits hot signatures.
+    hits = stored(found.join(shared.hint("merge"), "key"), "windows")
     sources = hits.where("doc_id = source_id").groupBy("key").agg(F.min(F.struct("at", "word", "start", "end")).alias("s"))
     bit = F.pow(F.lit(2), F.pmod("key", F.lit(4))).cast("int")
-    places = hits.where("doc_id != source_id").join(sent(sources, n), "key").groupBy("doc_id", "source_id", (F.col("at") - F.col("s.at")).alias("shift")).agg(
+    places = hits.where("doc_id != source_id").join(sources.hint("merge"), "key").groupBy("doc_id", "source_id", (F.col("at") - F.col("s.at")).alias("shift")).agg(
         F.bit_count(F.bit_or(bit)).alias("agree"), F.min("word").alias("word"), F.min("start").alias("start"), F.max("end").alias("end"),
         F.min("s.word").alias("s_word"), F.min("s.start").alias("s_start"), F.max("s.end").alias("s_end"),
     ).where(F.col("agree") >= AGREE)
