@@ -5,8 +5,7 @@ smallest value of a stretch of text is its signature, and the stretches with
 the same smallest shingle form one compact window, a node of the Cartesian tree
 over the values.  Only nodes wide enough for a passage matter, about two for
 each passage length.  A first pass over the texts finds the signatures that
-several documents have, a second one keeps their windows.  Those are joined, and
-where enough hash functions agree on a place, the words there are compared.
+several documents have, a second one keeps their windows.
 """
 
 from __future__ import annotations
@@ -23,8 +22,9 @@ from jornada.llm import words as W
 from jornada.llm.tables import sent, stored
 
 WORDS = 50
-HASHES, AGREE = 4, 2
-_GAP = 3
+HASHES = 4
+#: Two stretches with this share of each one's shingles in common have a Jaccard similarity of 0.75.
+_ALIKE, _OF = 6, 7
 
 
 def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -79,8 +79,11 @@ def compact_windows(values: np.ndarray, first: np.ndarray, width: int) -> tuple[
 
 
 def windows(docs: DataFrame, n_words: int = WORDS) -> DataFrame:
-    """``key`` (hash function and signature), ``doc_id``, the word ``at``, and where the window begins and ends."""
-    names = ["key", "doc_id", "at", "word", "start", "end"]
+    """``key`` (hash function and signature), ``doc_id``, where the signature is (``at``), and the text around it.
+
+    ``start`` and ``end`` leave room for a passage on either side of the window, as an edit may cut that short.
+    """
+    names = ["key", "doc_id", "at", "start", "end"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,35 +98,97 @@ def windows(docs: DataFrame, n_words: int = WORDS) -> DataFrame:
                     text = np.searchsorted(first, at, "right") - 1
                     word = words.first[text] - first[text]  # from shingles to words
                     begin = letters[offsets[text]]
-                    columns = [
-                        ((values[at] & ~np.uint64(3)) | np.uint64(k)).view(np.int64), ids[row + text],
-                        (at - first[text]).astype(np.int32), (start - first[text]).astype(np.int32),
-                        (letters[words.starts[word + start]] - begin).astype(np.int32),
-                        (letters[words.ends[word + end - 1 + W.SHINGLE_WORDS - 1]] - begin).astype(np.int32),
-                    ]
+                    low = np.maximum(word + start - n_words, words.first[text])
+                    high = np.minimum(word + end + W.SHINGLE_WORDS - 1 + n_words, words.first[text + 1]) - 1
+                    places = letters[words.starts[word + at]], letters[words.starts[low]], letters[words.ends[high]]
+                    columns = [((values[at] & ~np.uint64(3)) | np.uint64(k)).view(np.int64), ids[row + text], *((x - begin).astype(np.int32) for x in places)]
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=names)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
-    return rows.mapInArrow(find, "key long, doc_id long, at int, word int, start int, end int")
+    return rows.mapInArrow(find, "key long, doc_id long, at int, start int, end int")
 
 
-def same_words(a: np.ndarray, b: np.ndarray, n_words: int) -> list[tuple[int, int]]:
-    """Stretches of aligned words that are equal but for single edits, with three quarters of their shingles alike."""
-    equal = np.flatnonzero(a == b)
-    if len(equal) < n_words // 2:
+def _stretches(alike: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Where ``least`` neighbours or more are nearly all true, as long as possible."""
+    true = np.flatnonzero(alike)
+    if _OF * len(true) < _ALIKE * least:
         return []
-    out = []
-    for gap in (_GAP, 1):
-        for run in np.split(equal, np.flatnonzero(np.diff(equal) > gap) + 1):
-            start, end = int(run[0]), int(run[-1]) + 1
-            if end - start < n_words or any(x < end and start < y for x, y in out):
-                continue
-            alike = np.convolve(a[start:end] == b[start:end], np.ones(W.SHINGLE_WORDS), "valid") == W.SHINGLE_WORDS
-            if 100 * alike.sum() >= 75 * (2 * len(alike) - alike.sum()):
-                out.append((start, end))
+    score = np.concatenate(([0], np.cumsum(np.where(alike, _OF - _ALIKE, -_ALIKE))))
+    # The last end whose score is not below that of the start.
+    best = np.maximum.accumulate(score[true + 1][::-1])[::-1]
+    ends = true[np.searchsorted(-best, -score[true], "right") - 1] + 1
+    long = ends - true >= least
+    starts, ends = true[long], np.maximum.accumulate(ends[long])
+    if not len(starts):
+        return []
+    new = np.flatnonzero(starts[1:] > ends[:-1]) + 1
+    return list(zip(starts[np.append(0, new)].tolist(), ends[np.append(new - 1, len(ends) - 1)].tolist(), strict=True))
+
+
+def _shingles(words: np.ndarray) -> np.ndarray:
+    n = max(len(words) - W.SHINGLE_WORDS + 1, 0)
+    out = np.zeros(n, np.uint64)
+    for i in range(W.SHINGLE_WORDS):
+        out = W.mix(out + words[i : i + n])
     return out
 
 
+def _beyond(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words of ``a`` still belong to a passage that ended before both: one edit, then equal words, too few for a shingle."""
+    most = 0
+    for i, j in ((1, 1), (1, 0), (0, 1)):
+        x, y = a[i : i + W.SHINGLE_WORDS - 1], b[j : j + W.SHINGLE_WORDS - 1]
+        n = min(len(x), len(y))
+        equal = int(np.argmin(np.append(x[:n] == y[:n], False)))
+        most = max(most, i + equal if equal else 0)
+    return most
+
+
+def same_words(a: np.ndarray, b: np.ndarray, n_words: int) -> list[tuple[int, int]]:
+    """Stretches of ``a``, of ``n_words`` or more, that ``b`` has too, but for changed, added or missing words.
+
+    Three quarters of all the shingles of both stretches are alike, wherever edits have moved them.
+    """
+    x, y = _shingles(a), _shingles(b)
+    least = _ALIKE * (n_words - W.SHINGLE_WORDS + 1) // _OF
+    out = set()
+    for start, end in _stretches(np.isin(x, y), least):
+        for low, high in _stretches(np.isin(y, x[start:end]), least):
+            for i, j in _stretches(np.isin(x[start:end], y[low:high]), least):
+                i, j = start + i, start + j
+                before, after = np.flatnonzero(y[low:high] == x[i])[0] + low, np.flatnonzero(y[low:high] == x[j - 1])[-1] + low + W.SHINGLE_WORDS
+                j += W.SHINGLE_WORDS - 1
+                i, j = i - _beyond(a[:i][::-1], b[:before][::-1]), j + _beyond(a[j:], b[after:])
+                if j - i >= n_words:
+                    out.add((i, j))
+    return sorted(out)
+
+
+def _compared(docs: DataFrame, places: DataFrame, n_words: int) -> DataFrame:
+    """The passages of ``doc_id`` that ``source_id`` has too, between the places given for each pair."""
+    # Only the passages travel, not the texts around them.
+    texts, n = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), places.count()
+    pair = ["doc_id", "source_id"]
+    part = lambda text, start, end: F.col(text).substr(F.col(start) + 1, F.col(end) - F.col(start)).alias(text)
+    own = texts.join(sent(places.select(*pair, "start", "end"), n), "doc_id").select(*pair, "start", part("text", "start", "end"))
+    theirs = texts.toDF("source_id", "s_text").join(sent(places.select(*pair, "s_start", "s_end"), n), "source_id").select(*pair, part("s_text", "s_start", "s_end"))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for x in batches:
+            out = []
+            for doc, source, begin, (own, starts, ends), (other, _, _) in zip(x.doc_id, x.source_id, x.start, _words(x.text), _words(x.s_text), strict=True):
+                out += [(doc, begin + starts[i], begin + ends[j - 1], source) for i, j in same_words(own, other, n_words)]
+            yield pd.DataFrame(out, columns=["doc_id", "start", "end", "source_id"])
+
+    both = own.join(theirs, pair).select(*pair, "start", "text", "s_text")
+    return stored(both.mapInPandas(compare, "doc_id long, start long, end long, source_id long"), "passages")
+
+
+def _hull(places: DataFrame) -> DataFrame:
+    ends = [F.min("start").alias("start"), F.max("end").alias("end"), F.min("s_start").alias("s_start"), F.max("s_end").alias("s_end")]
+    return places.groupBy("doc_id", "source_id").agg(*ends)
+
+
 def shared_passages(docs: DataFrame, n_words: int = WORDS) -> DataFrame:
     """Passages of ``n_words`` words or more that an earlier document has too.
 
@@ -137,34 +202,10 @@ def shared_passages(docs: DataFrame, n_words: int = WORDS) -> DataFrame:
     shared = stored(shared, "signatures")
     # Always a sorted join: it has the same cost per document at every size, and adaptive execution splits hot signatures.
     hits = stored(found.join(shared.hint("merge"), "key"), "windows")
-    sources = hits.where("doc_id = source_id").groupBy("key").agg(F.min(F.struct("at", "word", "start", "end")).alias("s"))
-    bit = F.pow(F.lit(2), F.pmod("key", F.lit(4))).cast("int")
-    places = hits.where("doc_id != source_id").join(sources.hint("merge"), "key").groupBy("doc_id", "source_id", (F.col("at") - F.col("s.at")).alias("shift")).agg(
-        F.bit_count(F.bit_or(bit)).alias("agree"), F.min("word").alias("word"), F.min("start").alias("start"), F.max("end").alias("end"),
-        F.min("s.word").alias("s_word"), F.min("s.start").alias("s_start"), F.max("s.end").alias("s_end"),
-    ).where(F.col("agree") >= AGREE)
-    places = stored(places, "places")
-
-    # Only the passages travel, not the texts around them.
-    texts, n = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), places.count()
-    place = ["doc_id", "source_id", "shift"]
-    part = lambda text, start, end: F.col(text).substr(F.col(start) + 1, F.col(end) - F.col(start)).alias(text)
-    own = texts.join(sent(places.select(*place, "word", "s_word", "start", "end"), n), "doc_id").select(*place, "word", "s_word", "start", part("text", "start", "end"))
-    theirs = texts.toDF("source_id", "s_text").join(sent(places.select(*place, "s_start", "s_end"), n), "source_id").select(*place, part("s_text", "s_start", "s_end"))
-    both = own.join(theirs, place)
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for x in batches:
-            out = []
-            a, b = _words(x.text), _words(x.s_text)
-            for doc, source, skip, begin, (own, starts, ends), (other, _, _) in zip(x.doc_id, x.source_id, x.s_word + x["shift"] - x.word, x.start, a, b, strict=True):
-                i, j = max(skip, 0), max(-skip, 0)
-                n = min(len(own) - i, len(other) - j)
-                for start, end in same_words(own[i : i + n], other[j : j + n], n_words) if n > 0 else []:
-                    out.append((doc, begin + starts[i + start], begin + ends[i + end - 1], source))
-            yield pd.DataFrame(out, columns=["doc_id", "start", "end", "source_id"])
-
-    return both.select("doc_id", "source_id", "shift", "word", "s_word", "start", "text", "s_text").mapInPandas(compare, "doc_id long, start long, end long, source_id long").distinct()
+    sources = hits.where("doc_id = source_id").groupBy("key").agg(F.min("start").alias("s_start"), F.max("end").alias("s_end"))
+    later = hits.where("doc_id != source_id")
+    places = stored(_hull(later.join(sources.hint("merge"), "key")), "places")
+    return _compared(docs, places, n_words).distinct()
 
 
 def _words(texts: pd.Series) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:

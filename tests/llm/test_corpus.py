@@ -107,6 +107,17 @@ def test_shared_passages_are_found_and_cut(spark, docs, empty):
     assert {r.doc_id for r in passages.shared_passages(docs).collect()} == {8}
 
 
+def test_a_passage_is_found_with_a_word_added_or_missing(spark):
+    rows = []
+    for i in range(0, 90, 3):
+        words = prose(4000 + i, 60).split()
+        copies = [words, [*words[:30], "added", *words[30:]], [*words[:28], *words[29:]]]
+        rows += [(i + k, " ".join([prose(5000 + i + k, 60), *copy, prose(6000 + i + k, 60)])) for k, copy in enumerate(copies)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {i + k for i in range(0, 90, 3) for k in (1, 2)}
+    assert all(50 <= len(rows[r.doc_id][1][r.start : r.end].split()) <= 66 and r.doc_id // 3 == r.source_id // 3 for r in found)
+
+
 def test_confirmed_personal_data_and_mentions_like_it(docs, empty):
     # Invented numbers and addresses.
     text = "Call +1 (389) 555-5010, later 389-555-5010. a.b@x.com_q@y.org 10.0.0.1 999.1.1.1, 4041894974608795, 4041894974608796"
