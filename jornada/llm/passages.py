@@ -6,6 +6,11 @@ the same smallest shingle form one compact window, a node of the Cartesian tree
 over the values.  Only nodes wide enough for a passage matter, about two for
 each passage length.  A first pass over the texts finds the signatures that
 several documents have, a second one keeps their windows.
+
+Documents are first compared with the earliest one that has a signature, which
+settles all copies of a common passage at once.  That one may hold only a part
+of what two later documents share.  So windows that no passage found covers are
+compared with all others of their signature, in blocks of a bounded size.
 """
 
 from __future__ import annotations
@@ -25,6 +30,8 @@ WORDS = 50
 HASHES = 4
 #: Two stretches with this share of each one's shingles in common have a Jaccard similarity of 0.75.
 _ALIKE, _OF = 6, 7
+#: Windows of one signature that a task compares with as many others.
+_BLOCK = 2000
 
 
 def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -189,6 +196,68 @@ def _hull(places: DataFrame) -> DataFrame:
     return places.groupBy("doc_id", "source_id").agg(*ends)
 
 
+def _others(docs: DataFrame, hits: DataFrame, rest: DataFrame, n_words: int) -> DataFrame:
+    """For each window of ``rest``, the first document of each block that has a passage there too.
+
+    A task gets one block of a signature's windows and one of those in ``rest``,
+    or all windows of many rare signatures.
+    """
+    blocks = lambda n: F.ceil(F.col(n) / _BLOCK).cast("int").alias(n)
+    open_ = rest.groupBy("key").agg(F.count("*").alias("n_y"), F.max("doc_id").alias("last"))
+    earlier = hits.join(open_, "key").where("doc_id < last").groupBy("key", "n_y", "last").agg(F.count("*").alias("n_x"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    # The earliest document has been compared: without another one, nothing is left to do.
+    groups = stored(earlier.where("a != b").select("key", "last", blocks("n_x"), blocks("n_y")), "groups")
+    of = lambda rows, is_open: rows.join(groups, "key").where(F.lit(is_open) | (F.col("doc_id") < F.col("last"))).select("key", "doc_id", "at", "start", "end", "n_x", "n_y", F.lit(is_open).alias("open"))
+    rows = stored(of(hits, False).union(of(rest, True)), "open_windows")
+    n = rows.count()
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = texts.join(sent(rows, n), "doc_id").withColumn("text", F.col("text").substr(F.col("start") + 1, F.col("end") - F.col("start")))
+    own = F.pmod(F.xxhash64("doc_id", "at"), F.when(F.col("open"), F.col("n_y")).otherwise(F.col("n_x")))
+    other = F.explode(F.sequence(F.lit(0), F.when(F.col("open"), F.col("n_x")).otherwise(F.col("n_y")) - 1))
+    task = F.when((F.col("n_x") == 1) & (F.col("n_y") == 1), F.pmod(F.xxhash64("key"), F.lit(n // _BLOCK + 1))).otherwise(F.col("key")).alias("task")
+    rows = rows.select("key", "doc_id", "start", "end", "text", "open", task, own.alias("own"), other.alias("other"))
+    rows = rows.withColumn("x", F.when(F.col("open"), F.col("other")).otherwise(F.col("own"))).withColumn("y", F.when(F.col("open"), F.col("own")).otherwise(F.col("other")))
+    least = _ALIKE * (n_words - W.SHINGLE_WORDS + 1) // _OF
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["key", "doc_id"], ignore_index=True)
+        words = [x[0] for x in _words(rows.text)]
+        shingles = [_shingles(x) for x in words]
+        docs, is_open, out = rows.doc_id.to_numpy(), rows.open.to_numpy(), []
+        for group in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(rows.key)) + 1):
+            sources = group[~is_open[group]]
+            if not len(sources):
+                continue
+            # An inverted index of the block: who holds each shingle.
+            sets = [np.unique(shingles[i]) for i in sources]
+            every, holder = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+            order = np.argsort(every)
+            different, first = np.unique(every[order], return_index=True)
+            holder, first = holder[order], np.append(first, len(order))
+            for i in group[is_open[group]]:
+                at = np.minimum(np.searchsorted(different, shingles[i]), len(different) - 1)
+                known = np.flatnonzero(different[at] == shingles[i])
+                holders, begins = W.gather(holder, first, at[known])
+                could = np.flatnonzero((np.bincount(holders, minlength=len(sets)) >= _ALIKE * least // _OF) & (docs[sources] < docs[i]))
+                if not len(could):
+                    continue
+                # Of a stretch under twice the least length, some part of that length has no more than all its gaps.
+                column = np.full(len(sets), len(could))
+                column[could] = np.arange(len(could))
+                alike = np.zeros((len(shingles[i]) + 1, len(could) + 1), np.int16)
+                alike[np.repeat(known, np.diff(begins)) + 1, column[holders]] = 1
+                alike = np.cumsum(alike[:, :-1], axis=0, dtype=np.int16)
+                dense = (alike[least:] - alike[:-least]).max(0, initial=0) >= least - 2 * least * (_OF - _ALIKE) // _OF
+                for j in sources[could[dense]]:
+                    if same_words(words[i], words[j], n_words):
+                        out.append((i, j))
+                        break
+        i, j = np.array(out, np.int64).reshape(-1, 2).T
+        return pd.DataFrame({"doc_id": docs[i], "source_id": docs[j], "start": rows.start.to_numpy()[i], "end": rows.end.to_numpy()[i], "s_start": rows.start.to_numpy()[j], "s_end": rows.end.to_numpy()[j]})
+
+    return rows.groupBy("task", "x", "y").applyInPandas(compare, "doc_id long, source_id long, start int, end int, s_start int, s_end int")
+
+
 def shared_passages(docs: DataFrame, n_words: int = WORDS) -> DataFrame:
     """Passages of ``n_words`` words or more that an earlier document has too.
 
@@ -204,8 +273,13 @@ def shared_passages(docs: DataFrame, n_words: int = WORDS) -> DataFrame:
     hits = stored(found.join(shared.hint("merge"), "key"), "windows")
     sources = hits.where("doc_id = source_id").groupBy("key").agg(F.min("start").alias("s_start"), F.max("end").alias("s_end"))
     later = hits.where("doc_id != source_id")
-    places = stored(_hull(later.join(sources.hint("merge"), "key")), "places")
-    return _compared(docs, places, n_words).distinct()
+    first = _compared(docs, stored(_hull(later.join(sources.hint("merge"), "key")), "places"), n_words)
+
+    spans = first.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    covered = F.exists("spans", lambda s: (s["start"] <= F.col("at")) & (F.col("at") < s["end"]))
+    rest = stored(later.join(spans, "doc_id", "left").where(~F.coalesce(covered, F.lit(False))).select("key", "doc_id", "at", "start", "end"), "rest")
+    others = stored(_hull(_others(docs, hits, rest, n_words)), "places")
+    return first.union(_compared(docs, others, n_words)).distinct()
 
 
 def _words(texts: pd.Series) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:

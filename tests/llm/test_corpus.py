@@ -107,6 +107,16 @@ def test_shared_passages_are_found_and_cut(spark, docs, empty):
     assert {r.doc_id for r in passages.shared_passages(docs).collect()} == {8}
 
 
+def test_a_passage_is_found_behind_documents_with_parts_of_it(spark):
+    rows = []
+    for i in range(0, 120, 4):
+        words = prose(1000 + i, 60).split()
+        parts = [words[:40], words[-40:], words, words]
+        rows += [(i + k, " ".join([prose(2000 + i + k, 60), *part, prose(3000 + i + k, 60)])) for k, part in enumerate(parts)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == {(i + 3, i + 2) for i in range(0, 120, 4)}
+
+
 def test_a_passage_is_found_with_a_word_added_or_missing(spark):
     rows = []
     for i in range(0, 90, 3):
