@@ -151,29 +151,37 @@ class Field:
 
 
 def learn(docs: DataFrame, rows: int = SAMPLE) -> Field:
-    """Counts how confirmed and other mentions look, over about ``rows`` documents at most."""
+    """Counts which kinds confirmed mentions of a form are, and which follow each other, over about ``rows`` documents at most.
+
+    Whether an unconfirmed mention is personal data is unknown, so it counts
+    neither way, however many look like it.  The counts tell kinds apart, and a
+    like mention in the same text tells whether it is one.
+    """
     share = min(1.0, rows / max(1, docs.count()))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
             seen: Counter = Counter()
             for text in x.text:
-                found = mentions(text, confirmed(text)) if text and _ANY.search(text) else []
-                seen.update(("form", m.form, m.label) for m in found)
-                seen.update(("next", a.label, b.label) for a, b in zip(found, found[1:]))
+                known = confirmed(text)
+                found = mentions(text, known) if known else []
+                seen.update(("form", m.form, m.label) for m in found if m.label)
+                seen.update(("next", a.label, b.label) for a, b in zip(found, found[1:]) if a.label and b.label)
             yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["what", "x", "label", "n"])
 
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select(F.col("text").cast("string"))
     counts = sample.mapInPandas(count, "what string, x string, label string, n long").groupBy("what", "x", "label").agg(F.sum("n").alias("n"))
     forms: dict[str, np.ndarray] = {}
-    neighbours = np.ones((len(_LABELS), len(_LABELS)))
+    neighbours = np.ones((len(KINDS), len(KINDS)))
     for r in counts.orderBy(F.desc("n"), "what", "x", "label").limit(2000).collect():  # the commonest forms; others count as unknown
         if r["what"] == "form":
-            forms.setdefault(r["x"], np.ones(len(_LABELS)))[_LABELS.index(r["label"])] += r["n"]
+            forms.setdefault(r["x"], np.ones(len(KINDS)))[KINDS.index(r["label"])] += r["n"]
         else:
-            neighbours[_LABELS.index(r["x"]), _LABELS.index(r["label"])] += r["n"]
+            neighbours[KINDS.index(r["x"]), KINDS.index(r["label"])] += r["n"]
     expected = neighbours.sum(1, keepdims=True) * neighbours.sum(0) / neighbours.sum()
-    return Field({form: np.log(n / n.sum()) for form, n in forms.items()}, np.clip(np.log(neighbours / expected), -1, 1))
+    # "Nothing" is as likely as the likeliest kind, and beside any neighbour as by chance.
+    likely = np.clip(np.log(neighbours / expected), 0, 1)
+    return Field({form: np.append(0.0, np.log(n / n.max())) for form, n in forms.items()}, np.pad(likely, ((1, 0), (1, 0))))
 
 
 def personal_data(text: str | None, field: Field) -> tuple[list[Span], list[Span]]:

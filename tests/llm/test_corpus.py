@@ -138,6 +138,14 @@ def test_confirmed_personal_data_and_mentions_like_it(docs, empty):
     assert personal.find(docs, field).count() == docs.count() and personal.find(empty, personal.learn(empty)).count() == 0
 
 
+def test_a_like_mention_counts_however_common_its_form_is(spark):
+    # Invented numbers.
+    rows = [(i, f"Call +1 (389) 555-{i:04}. Ref 212-555-{i:04}, 646-555-{i:04}") for i in range(1000, 1400)]
+    field = personal.learn(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = "Call +1 (389) 555-5010, later 389-555-5010, not 212-555-7788"
+    assert [text[a:b] for a, b, _ in personal.personal_data(text, field)[1]] == ["+1 (389) 555-5010", "389-555-5010"]
+
+
 def test_toxicity_and_quality_learn_from_labels(spark, docs, empty):
     bad = [prose(i, 60) + (" you grobnik" + ["", "s", "ish"][i % 3] if i % 2 else "") for i in range(400)]
     corpus = spark.createDataFrame(list(enumerate(bad)), "doc_id long, text string")
