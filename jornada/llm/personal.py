@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE = 20_000
 
 Span = tuple[int, int, str]
 
@@ -77,6 +76,13 @@ def confirmed(text: str | None) -> list[Span]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
+def form(part: str) -> str:
+    """How a mention looks: an @, or else a leading +, the separators it has and its number of digits, 20 at most."""
+    if "@" in part:
+        return "@"
+    return "+" * part.startswith("+") + "".join(x for x in " (.-" if x in part) + str(min(sum(map(str.isdigit, part)), 20))
+
+
 @dataclass(frozen=True)
 class Mention:
     start: int
@@ -101,7 +107,7 @@ def mentions(text: str, known: list[Span]) -> list[Mention]:
         part = text[start:end]
         digits = "".join(filter(str.isdigit, part))
         key = part.partition("@")[0].lower() if "@" in part else digits[-7:]
-        found.append(Mention(start, end, "@" if "@" in part else re.sub("[0-9]+", "9", part)[:24] + str(min(len(digits), 20)), key, kind))
+        found.append(Mention(start, end, form(part), key, kind))
     return found
 
 
@@ -150,14 +156,13 @@ class Field:
         return [m.label or (_LABELS[k] if sure[i, k] >= _SURE else "") for i, (m, k) in enumerate(zip(found, sure.argmax(1), strict=True))]
 
 
-def learn(docs: DataFrame, rows: int = SAMPLE) -> Field:
-    """Counts which kinds confirmed mentions of a form are, and which follow each other, over about ``rows`` documents at most.
+def learn(docs: DataFrame) -> Field:
+    """Counts which kinds confirmed mentions of a form are, and which follow each other, over all documents.
 
     Whether an unconfirmed mention is personal data is unknown, so it counts
     neither way, however many look like it.  The counts tell kinds apart, and a
     like mention in the same text tells whether it is one.
     """
-    share = min(1.0, rows / max(1, docs.count()))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
@@ -169,11 +174,10 @@ def learn(docs: DataFrame, rows: int = SAMPLE) -> Field:
                 seen.update(("next", a.label, b.label) for a, b in zip(found, found[1:]) if a.label and b.label)
             yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["what", "x", "label", "n"])
 
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select(F.col("text").cast("string"))
-    counts = sample.mapInPandas(count, "what string, x string, label string, n long").groupBy("what", "x", "label").agg(F.sum("n").alias("n"))
+    counts = docs.select(F.col("text").cast("string")).mapInPandas(count, "what string, x string, label string, n long").groupBy("what", "x", "label").agg(F.sum("n").alias("n"))
     forms: dict[str, np.ndarray] = {}
     neighbours = np.ones((len(KINDS), len(KINDS)))
-    for r in counts.orderBy(F.desc("n"), "what", "x", "label").limit(2000).collect():  # the commonest forms; others count as unknown
+    for r in counts.collect():  # a few thousand at most, as there are so many forms
         if r["what"] == "form":
             forms.setdefault(r["x"], np.ones(len(KINDS)))[KINDS.index(r["label"])] += r["n"]
         else:

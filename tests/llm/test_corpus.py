@@ -146,6 +146,14 @@ def test_a_like_mention_counts_however_common_its_form_is(spark):
     assert [text[a:b] for a, b, _ in personal.personal_data(text, field)[1]] == ["+1 (389) 555-5010", "389-555-5010"]
 
 
+def test_rare_forms_count_in_a_large_corpus(spark):
+    # Invented numbers, each form in one document of 30,000.
+    rare = ["+" + separator.join("1234567890123456"[:n]) for separator in " .-" for n in range(10, 16)]
+    texts = F.array(*map(F.lit, rare))
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < len(rare), F.get(texts, F.col("id").cast("int"))).otherwise("none").alias("text"))
+    assert sum(form.startswith("+") for form in personal.learn(docs).forms) == len(rare)
+
+
 def test_toxicity_and_quality_learn_from_labels(spark, docs, empty):
     bad = [prose(i, 60) + (" you grobnik" + ["", "s", "ish"][i % 3] if i % 2 else "") for i in range(400)]
     corpus = spark.createDataFrame(list(enumerate(bad)), "doc_id long, text string")
