@@ -2,8 +2,9 @@
 
 A k-mer is chosen if the smallest of the s-mers inside it is its first or its
 last.  That depends on the k-mer alone, so an edit changes only the anchors it
-touches, and equal passages have equal anchors wherever they stand.  A
-fingerprint keeps the smallest anchor hashes, so it has a bounded size.
+touches, and equal passages have equal anchors wherever they stand.  All
+anchors are kept with their places.  Texts are compared by the anchors they have
+in the same order, and a digest of the whole list is written as the fingerprint.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from jornada.llm import words as W
 
 K, S = 20, 5
-ANCHORS = 64
 
 
 def _s_mers(data: np.ndarray) -> np.ndarray:
@@ -50,7 +50,7 @@ def syncmers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprints(column: pa.Array) -> list[np.ndarray]:
-    """The smallest distinct anchor hashes of each text, sorted; a text without anchors is its own."""
+    """Each text's anchors in order: rows of the byte where one begins, and its hash.  A text without anchors is its own."""
     out = []
     for _, _, data, offsets in W.slices(column):
         at, hashes = syncmers(data)
@@ -58,25 +58,42 @@ def fingerprints(column: pa.Array) -> list[np.ndarray]:
         at, hashes = at[inside], hashes[inside]
         first = np.searchsorted(at, offsets)
         for i, (a, b) in enumerate(zip(first, first[1:])):
-            own = hashes[a:b]
+            own = np.column_stack(((at[a:b] - offsets[i]).astype(np.uint64), hashes[a:b]))
             if a == b and offsets[i] < offsets[i + 1]:
                 raw = data[offsets[i] : offsets[i + 1]].tobytes()
-                own = np.frombuffer(hashlib.blake2b(raw, digest_size=8).digest(), np.uint64)
-            out.append(np.unique(own)[:ANCHORS])
+                own = np.array([[0, int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest())]], np.uint64)
+            out.append(own)
     return out
 
 
+def in_order(a: np.ndarray, b: np.ndarray) -> int:
+    """The most values that two sequences have in common in the same order."""
+    n = min(len(a), len(b))
+    start = int(np.argmin(np.append(a[:n] == b[:n], False)))
+    a, b = a[start:].tolist(), b[start:].tolist()
+    both = set(a).intersection(b)
+    if not both:
+        return start
+    a, b = [x for x in a if x in both], [x for x in b if x in both]
+    # Each bit is a place in b; a bit turns 0 where the longest match grows by one.
+    places: dict[int, int] = {}
+    for i, x in enumerate(b):
+        places[x] = places.get(x, 0) | 1 << i
+    every = row = (1 << len(b)) - 1
+    for x in a:
+        met = row & places[x]
+        row = (row + met | row - met) & every
+    return start + len(b) - row.bit_count()
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """The share of anchors that two texts have in common, by their fingerprints; empty ones are equal."""
-    if not len(a) or not len(b):
-        return float(len(a) == len(b))
-    values, times = np.unique(np.concatenate((a, b)), return_counts=True)
-    jaccard = float((times[: max(len(a), len(b))] == 2).mean())
-    return 2 * jaccard / (1 + jaccard)
+    """The share of anchors that two texts have in common in order of place; empty ones are equal."""
+    return 2 * in_order(a[:, 1], b[:, 1]) / (len(a) + len(b)) if len(a) or len(b) else 1.0
 
 
 def write(fingerprint: np.ndarray) -> str:
-    return fingerprint.astype(">u8").tobytes().hex()
+    """A digest of all anchors and their places; empty for an empty text."""
+    return hashlib.sha256(fingerprint.astype(">u8").tobytes()).hexdigest() if len(fingerprint) else ""
 
 
 def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:

@@ -181,6 +181,17 @@ def test_fingerprints_compare_with_the_next_document(docs, empty):
     assert fingerprints.compare_edited(empty).count() == 0
 
 
+def test_fingerprints_keep_all_anchors_in_order():
+    a, b, shared = prose(1, 20_000), prose(2, 20_000), prose(3, 100)
+    changed = a[:50_000] + "X" + a[50_001:]
+    half = len(a) // 2
+    texts = [a, changed, a[half:] + a[:half], f"{a} {shared}", f"{shared} {b}", b]
+    one, other, turned, end, start, last = fingerprints.fingerprints(fingerprints.pa.array(texts))
+    assert fingerprints.write(one) != fingerprints.write(other) and 0.99 < fingerprints.likeness(one, other) < 1
+    assert 0.4 < fingerprints.likeness(one, turned) < 0.6
+    assert fingerprints.likeness(end, start) > fingerprints.likeness(one, last)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     v = np.random.default_rng(0).integers(-100, 100, (300, 8))
     v[50:90] = v[0]  # ties
