@@ -1,7 +1,7 @@
 """Words and shingles of text batches, as numpy arrays.
 
-Texts arrive as Arrow string columns.  They are handled in slices of a few
-megabytes of UTF-8, so memory stays bounded however many rows a batch has; a
+Texts arrive as Arrow string columns.  They are handled in slices of about a
+megabyte of UTF-8, so memory stays bounded however many rows a batch has; a
 single longer text forms a slice of its own.
 """
 
@@ -14,12 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _rng = np.random.Generator(np.random.PCG64(20240101))
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: ASCII other than letters and digits: what lies between the terms of a search.
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 #: A random number per byte; in the second table A-Z count as a-z.
 EXACT = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FOLDED = EXACT.copy()
@@ -139,16 +142,16 @@ def gather(values: np.ndarray, first: np.ndarray, which: np.ndarray) -> tuple[np
     return values[np.arange(begins[-1]) + np.repeat(first[which] - begins[:-1], length)], begins
 
 
-def split(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = FOLDED) -> Words:
-    """Words are runs of bytes other than space and \\x09-\\x0D."""
+def split(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = FOLDED, between: np.ndarray = _SPACE) -> Words:
+    """Words are runs of bytes other than those of ``between``: space and \\x09-\\x0D if not given."""
     n = len(data)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~between[data]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    hashes = hash_runs(data, starts, np.where(_SPACE, np.uint64(0), table))
+    hashes = hash_runs(data, starts, np.where(between, np.uint64(0), table))
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
