@@ -6,7 +6,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from jornada.functions.days import ts
 from jornada.operators.graph import follow_links
 from jornada.operators.history import closed_by_deletion, number_captures, replay_captures
 from jornada.operators.temporal import day_range, expand_days
-from jornada.sources.sinks import new_folder, store_daily, store_table
+from jornada.sources.sinks import new_folder, read_if_stored, store_daily, store_table
 from jornada.sources.tables import scan_current
 
 PLATFORM_PACK = "platform_pack"
@@ -109,10 +108,7 @@ LOG_SCHEMA = "applied_upto timestamp_ntz, path string, run string"
 
 
 def _read_log(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{store}/log")
-    except AnalysisException:
-        return None
+    return read_if_stored(spark, f"{store}/log", LOG_SCHEMA)
 
 
 def stored_state(spark: SparkSession, store: str):
@@ -262,6 +258,13 @@ def pack_daily(
     )
 
 
+def backfilled_pack_daily(
+    spark: SparkSession, src: str, cfg: RunConfig = DEFAULT, history: DataFrame | None = None
+) -> DataFrame:
+    """The daily service packs, including the time before captures began."""
+    return pack_daily(spark, src, cfg, pack_history_backfill(spark, src, history))
+
+
 def pack_daily_stored(spark: SparkSession, src: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     return store_daily(spark, pack_daily(spark, src, cfg), "pack_daily", ["community_company_id"])
 

@@ -2,18 +2,21 @@
 
 Stored daily tables are partitioned by day, so replacing the days of a
 refresh touches only those directories (dynamic partition overwrite), and
-they are laid out by day and entity (range partitioning plus a sort within
-partitions) so a day-and-entity lookup reads few row groups.
+sorted by entity within each file, so a day-and-entity lookup reads few row
+groups.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def output_root(spark: SparkSession) -> str:
@@ -52,51 +55,103 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def clustered(df: DataFrame, day: str, keys: Sequence[str], files_per_day: int = 4) -> DataFrame:
-    """Lay rows out by day and entity.
+def clustered(df: DataFrame, day: str, keys: Sequence[str]) -> DataFrame:
+    """Lay rows out by day, sorted by day and entity within each file.
 
-    Rows are hash-partitioned on the day and a bucket of the entity key, so a
-    day is spread over at most ``files_per_day`` tasks (no single task holds a
-    whole large day) and each task writes few day folders; rows are sorted by
-    day and entity within each file.  Unlike range partitioning this needs no
-    sampling pass, which would compute the product twice.
+    Rows are dealt out by day.  Adaptive execution then splits days that are
+    large and joins small ones, by their measured size, so a large day is written
+    by several tasks and a small one makes one file.
     """
-    cols = [day, *keys]
-    if keys:
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(files_per_day))
-        parted = df.repartition(F.col(day), bucket)
-    else:
-        parted = df.repartition(F.col(day))
-    return parted.sortWithinPartitions(*cols)
+    return df.hint("rebalance", F.col(day)).sortWithinPartitions(day, *keys)
 
 
-def files_per_day(spark: SparkSession, n_days: int | None) -> int:
-    """Buckets per day so that a write over ``n_days`` days uses about as many tasks
-    as the session's shuffle partitions: a full rebuild of many days writes one
-    file per day, a refresh of a few days spreads each day over many tasks."""
-    if not n_days:
-        return 4
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, parts // n_days)
+def _written_days(day: str, lo: dt.date, hi: dt.date) -> list[Column]:
+    """Aggregates that mark each day of ``lo..hi`` that has a row, 62 days in a number."""
+    at = F.datediff(F.col(day), F.lit(lo))
+    known = at.between(0, (hi - lo).days)
+    one = F.lit(1).cast("bigint")
+    return [
+        F.bit_or(F.when(known & (F.floor(at / 62) == i), F.call_function("shiftleft", one, at % 62)).otherwise(0)).alias(f"days_{i}")
+        for i in range((hi - lo).days // 62 + 1)
+    ]
 
 
 def replace_days(
-    df: DataFrame, path: str, day: str = "data", keys: Sequence[str] = (), n_days: int | None = None
+    df: DataFrame, path: str, day: str = "data", keys: Sequence[str] = (), days: tuple[dt.date, dt.date] | None = None
 ) -> None:
     """Replace every stored row of each day present in ``df``; keep other days.
 
     Dynamic partition overwrite is set on the write itself, so a static
-    overwrite (which would erase all other days) can never happen.  A day
-    absent from ``df`` keeps its stored rows.  ``n_days``, the number of days
-    written, sizes the buckets per day.
+    overwrite (which would erase all other days) can never happen.  ``days`` are
+    the first and last day that ``df`` speaks for: days among them without a row
+    lose their stored rows too.  Which days had rows is observed while writing, so
+    ``df`` is computed once.  A run that stops halfway is simply run again.
     """
+    spark, seen = df.sparkSession, Observation()
+    before = stored_days(spark, path, day, *days) if days else []
+    written = df.observe(seen, *_written_days(day, *days)) if before else df
     (
-        clustered(df, day, keys, files_per_day(df.sparkSession, n_days))
+        clustered(written, day, keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day)
         .parquet(path)
     )
+    if before:
+        marks = [seen.get[f"days_{i}"] or 0 for i in range((days[1] - days[0]).days // 62 + 1)]
+        for d in before:
+            at = (d - days[0]).days
+            if not marks[at // 62] >> at % 62 & 1:
+                df.drop(day).limit(0).write.mode("overwrite").parquet(f"{path}/{day}={d.isoformat()}")
+
+
+def stored_days(spark: SparkSession, path: str, day: str, lo: dt.date, hi: dt.date) -> list[dt.date]:
+    """The days of ``lo..hi`` of which a table, if there is one yet, has rows."""
+    table = read_if_stored(spark, path)
+    if table is None:
+        return []
+    return [r[0] for r in table.where(F.col(day).between(F.lit(lo), F.lit(hi))).select(day).distinct().collect()]
+
+
+def read_if_stored(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
+    """A stored table, or None if nothing has been written there; any other fault is an error."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def correct_days(spark: SparkSession, path: str, affected: DataFrame, fresh: DataFrame, keys: Sequence[str], day: str = "data") -> DataFrame:
+    """Bring the stored rows of some days and keys up to date, however old they are.
+
+    ``affected`` holds the days and keys that may have changed, ``fresh`` their
+    recomputed rows; an affected one without a fresh row loses its stored row.
+    Only days on which a row really differs are written, whole, with their other
+    rows as stored.  Returns one row for each difference: the day and keys, and
+    the structs ``old`` and ``new``, null where there is no row.  All is staged
+    before the table is touched, and what is up to date makes no change, so a run
+    that was stopped is simply run again.
+    """
+    table = spark.read.parquet(path)
+    table = table.select(day, *keys, *(c for c in table.columns if c != day and c not in keys))
+    on, values = [day, *keys], [c for c in table.columns if c != day and c not in keys]
+    affected = affected.select(on).distinct()
+    row = lambda df, name: df.select(*on, F.struct(*values).alias(name))
+    old, new = row(table, "old").join(affected, on, "left_semi"), row(fresh, "new").join(affected, on, "left_semi")
+    changes = store_table(spark, old.join(new, on, "full").where(~F.col("old").eqNullSafe(F.col("new"))), "changes")
+    days = changes.select(day).distinct()
+    kept = table.join(days, day, "left_semi").join(changes.select(on), on, "left_anti")
+    changed = changes.where("new IS NOT NULL").select(*on, "new.*")
+    span = changes.agg(F.min(day), F.max(day)).first()
+    if span[0] is not None:
+        patched = store_table(spark, kept.unionByName(changed), "patched_days")
+        emptied = days.join(patched.select(day).distinct(), day, "left_anti").collect()
+        replace_days(patched, path, day, keys)
+        for d in emptied:
+            patched.drop(day).limit(0).write.mode("overwrite").parquet(f"{path}/{day}={d[0].isoformat()}")
+    return changes
 
 
 def read_days(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

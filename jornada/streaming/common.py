@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from jornada.sources.schemas import schema_of
+from jornada.sources.sinks import read_if_stored
 
 
 def stream_table(
@@ -38,10 +38,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    return read_if_stored(spark, path, schema)
 
 
 def run_until_caught_up(query) -> None:
