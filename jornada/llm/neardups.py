@@ -50,8 +50,10 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _sets(column: pa.Array) -> list[np.ndarray]:
-    return [x for _, _, *part in W.slices(column) for x in W.shingle_sets(*part)]
+def _sets(column: pa.Array) -> Iterator[np.ndarray]:
+    """The shingle sets of texts, made slice by slice as they are wanted."""
+    for _, _, *part in W.slices(column):
+        yield from W.shingle_sets(*part)
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def _links_in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
     y = y.toDF(*y.columns)  # columns of its own, which a cogroup needs
 
     def compare(x: pd.DataFrame, y: pd.DataFrame) -> pd.DataFrame:
-        sets = _sets(pa.array(x.text, pa.string()))
+        sets = list(_sets(pa.array(x.text, pa.string())))
         sizes, found = np.array([len(s) for s in sets]), []
         if sets and len(y):
             # An inverted index of the block: who holds each shingle.

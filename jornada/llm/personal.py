@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def confirmed(text: str | None) -> list[Span]:
         return []
     found = list(_emails(text))
     for m in _IP.finditer(text):
-        if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split(".")):
+        if all(len(x) < 4 and int(x or 0) < 256 for x in (part.lstrip("0") for part in m[0].split("."))):
             found.append((*m.span(), "ip"))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -227,16 +228,16 @@ def find(docs: DataFrame, field: Field) -> DataFrame:
     kind:start:end in code points.  Null and empty texts have none.
     """
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for x in batches:
-            found = [personal_data(text, field) for text in x.text]
-            out = {"doc_id": x.doc_id}
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [personal_data(text.as_py(), field) for text in batch.column("text")]
+            out = {"doc_id": batch.column("doc_id")}
             out |= {f"n_{kind}": [sum(s[2] == kind for s in known) for known, _ in found] for kind in KINDS}
             out |= {"base_sha256": [hashlib.sha256(write(known).encode()).hexdigest() for known, _ in found], "spans": [write(spans) for _, spans in found]}
-            yield pd.DataFrame(out)
+            yield pa.RecordBatch.from_pydict(out)
 
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(search, f"doc_id long, {counts}, base_sha256 string, spans string")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(search, f"doc_id long, {counts}, base_sha256 string, spans string")
 
 
 def personal_data_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:

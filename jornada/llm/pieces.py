@@ -11,7 +11,7 @@ chunk finds its own pieces, and together they are those of the whole text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -74,50 +74,58 @@ def states(m: np.ndarray) -> list[int]:
     return [0, *at[::-1]]
 
 
-def encode(docs: DataFrame, model_path: str | None = None, chunk: int = CHUNK) -> DataFrame:
-    """``doc_id`` and ``ids`` of each row's ``text``, as little-endian unsigned 32-bit numbers.
+def writer(model: Unigram) -> Callable[[np.ndarray], bytes]:
+    """Turns ids into the UTF-8 bytes of the text they stand for."""
+    pieces = [piece.replace(SPACE, " ").encode() for piece in model.text]
+    for value, i in model.bytes.items():
+        pieces[i] = bytes([value])
+    letters, first = np.frombuffer(b"".join(pieces), np.uint8), np.concatenate(([0], np.cumsum(list(map(len, pieces)))))
+    return lambda ids: W.gather(letters, first, ids)[0].tobytes()[1:]
 
-    Texts of two chunks or more are split.  Null and empty texts have no ids;
-    repeated rows stay rows of their own, and other columns play no part.
-    """
-    output_root(docs.sparkSession)
-    model = read_model(model_path)
-    reach = unigram(model).longest
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    size = F.length("text")
 
+def _encode_whole(rows: DataFrame, model: bytes, decoded: bool) -> DataFrame:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = known_words(model)
+        known, write = known_words(model), writer(unigram(model))
         for batch in batches:
             for row, end, data, offsets in W.slices(with_leading_space(batch.column("text"))):
                 starts, first = segments(data, offsets)
                 which = known.find(data, starts, np.append(starts[1:], len(data)), W.hash_runs(data, starts, W.EXACT))
                 ids, begins = W.gather(known.values, known.first, which)
-                raw, at = ids.tobytes(), (begins[first] * 4).tolist()
-                out = [raw[a:b] for a, b in zip(at, at[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), pa.array(out, pa.binary())], names=["doc_id", "ids"])
-
-    small = rows.where(F.coalesce(size, F.lit(0)) < 2 * chunk).mapInArrow(whole, "doc_id long, ids binary")
-
-    # Repeated rows are encoded once.
-    giant = rows.where(size >= 2 * chunk).withColumn("row", F.sha2("text", 256)).groupBy("doc_id", "row").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    giant = giant.withColumn("text", F.translate(F.concat(F.lit(" "), "text"), " ", SPACE)).withColumn("chunks", F.floor(F.length("text") / chunk).cast("int"))
-    start, last = F.col("part") * chunk, F.col("part") == F.col("chunks") - 1
-    chunks = giant.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
-        "doc_id", "row", "copies", "part",
-        F.when(last, F.length("text") - start).otherwise(chunk).cast("int").alias("size"),
-        F.col("text").substr(start + 1, F.when(last, F.length("text")).otherwise(chunk + reach - 1)).alias("text"),
-    ).checkpoint()
+                each = [ids[a:b] for a, b in zip(begins[first], begins[first][1:])]
+                columns = {"doc_id": batch.column("doc_id").slice(row, end - row), "ids": pa.array([x.tobytes() for x in each], pa.binary())}
+                if decoded:
+                    columns["text"] = pa.array([write(x).decode("utf-8", "replace") for x in each], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return rows.mapInArrow(whole, "doc_id long, ids binary" + ", text string" * decoded)
+
+
+def _encode_in_chunks(rows: DataFrame, model: bytes, chunk: int) -> DataFrame:
+    """Each giant text goes by a key of its own, so ids stay exact and repeated rows are encoded once."""
+    reach = unigram(model).longest
+    key = F.sha2(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.lit(":"), "text"), 256)
+    giant = rows.withColumn("row", key).groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"), F.count("*").alias("copies"))
+    giant = giant.checkpoint()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in zip(batch.column("row").to_pylist(), batch.column("text"), strict=True):
+                text = SPACE + text.as_py().replace(" ", SPACE)
+                bounds = [*range(0, len(text) - chunk + 1, chunk), len(text)]
+                for part, (start, end) in enumerate(zip(bounds, bounds[1:])):
+                    yield pa.RecordBatch.from_pydict({"row": [row], "part": pa.array([part], pa.int32()), "size": pa.array([end - start], pa.int32()), "text": [text[start : end + reach - 1]]})
+
+    chunks = giant.select("row", "text").mapInArrow(cut, "row string, part int, size int, text string").checkpoint()
 
     def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
             x["m"] = [transfer(unigram(model), t, n).ravel() for t, n in zip(x.text, x["size"], strict=True)]
-            yield x[["doc_id", "row", "part", "m"]]
+            yield x[["row", "part", "m"]]
 
     def through(x: pd.DataFrame) -> pd.DataFrame:
         x = x.sort_values("part")
         at = states(np.stack([m.reshape(reach, reach) for m in x.m]))
-        return x[["doc_id", "row", "part"]].assign(enters=at[:-1], leaves=at[1:])
+        return x[["row", "part"]].assign(enters=at[:-1], leaves=at[1:])
 
     def backtrace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = unigram(model)
@@ -128,19 +136,30 @@ def encode(docs: DataFrame, model_path: str | None = None, chunk: int = CHUNK) -
                 text = text[enters:end]
                 scorer.forward(text, 0, best, back)
                 out.append(np.array(scorer.path(text, back), "<u4").tobytes())
-            yield x[["doc_id", "row", "part", "copies"]].assign(ids=out)
-
-    found = chunks.select("doc_id", "row", "part", "size", "text").mapInPandas(matrices, "doc_id long, row string, part int, m array<double>")
-    found = found.groupBy("doc_id", "row").applyInPandas(through, "doc_id long, row string, part int, enters int, leaves int")
-    key = ["doc_id", "row", "part"]
-    c, f = chunks.alias("c"), found.alias("f")
-    same = F.col("c.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("c.row") == F.col("f.row")) & (F.col("c.part") == F.col("f.part"))
-    parts = c.join(f, same).select(*(f"c.{x}" for x in key), "copies", "size", "text", "enters", "leaves")
-    parts = parts.mapInPandas(backtrace, "doc_id long, row string, part int, copies long, ids binary")
+            yield x[["row", "part"]].assign(ids=out)
+
+    found = chunks.mapInPandas(matrices, "row string, part int, m array<double>").groupBy("row").applyInPandas(through, "row string, part int, enters int, leaves int")
+    parts = chunks.join(found, ["row", "part"]).mapInPandas(backtrace, "row string, part int, ids binary")
     in_order = F.array_sort(F.collect_list(F.struct("part", F.hex("ids").alias("ids"))))
-    large = parts.groupBy("doc_id", "row", "copies").agg(F.unhex(F.array_join(in_order["ids"], "")).alias("ids"))
+    joined = parts.groupBy("row").agg(F.unhex(F.array_join(in_order["ids"], "")).alias("ids"))
     copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
-    return small.unionByName(large.select("doc_id", "ids", copies).drop("copy"))
+    return giant.select("row", "doc_id", "copies").join(joined, "row").select("doc_id", "ids", copies).drop("copy")
+
+
+def encode(docs: DataFrame, model_path: str | None = None, chunk: int = CHUNK, decoded: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` of each row's ``text``, as little-endian unsigned 32-bit numbers.
+
+    Texts of two chunks or more are split.  Null and empty texts have no ids;
+    repeated rows and rows without ``doc_id`` stay rows of their own, and other
+    columns play no part.  Where two segmentations are equally good, a split text may
+    take the other one.  With ``decoded`` there is also the ``text`` that the ids stand for.
+    """
+    output_root(docs.sparkSession)
+    model = read_model(model_path)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    giant = F.coalesce(F.length("text") >= 2 * chunk, F.lit(False))
+    large = _encode_in_chunks(rows.where(giant), model, chunk)
+    return _encode_whole(rows.where(~giant), model, decoded).unionByName(decode(large, model_path) if decoded else large)
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -148,16 +167,9 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     model = read_model(model_path)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = unigram(model)
-        pieces = [piece.replace(SPACE, " ").encode() for piece in scorer.text]
-        for value, i in scorer.bytes.items():
-            pieces[i] = bytes([value])
-        letters, first = np.frombuffer(b"".join(pieces), np.uint8), np.concatenate(([0], np.cumsum(list(map(len, pieces)))))
+        write = writer(unigram(model))
         for batch in batches:
-            out = []
-            for ids in batch.column("ids").to_pylist():
-                found, _ = W.gather(letters, first, np.frombuffer(ids or b"", "<u4"))
-                out.append(found.tobytes()[1:].decode("utf-8", "replace"))
+            out = [write(np.frombuffer(ids or b"", "<u4")).decode("utf-8", "replace") for ids in batch.column("ids").to_pylist()]
             yield batch.append_column("text", pa.array(out, pa.string()))
 
     return encoded.select("doc_id", "ids").mapInArrow(texts, "doc_id long, ids binary, text string")
@@ -165,7 +177,7 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's number of pieces, checksum of ids, and digest of the text decoded from them."""
-    decoded = decode(encode(spark.read.parquet(f"{source_dir}/documents.parquet")))
+    decoded = encode(spark.read.parquet(f"{source_dir}/documents.parquet"), decoded=True)
     return decoded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), F.sha2("text", 256).alias("decoded_sha256")
     )

@@ -14,9 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jornada.llm import words as W
 from jornada.llm.tables import stored
 
-LEVELS = 16
+LEVELS = 64
 BLOCK = 1 << 14
 QUERIES = 256
 _STEPS = 12
@@ -53,12 +54,11 @@ class ImpactIndex:
         left = np.tile(open_most.max(1), (n, 1)).sum(1) if n else lower
         best_left = open_most.max(1)
         for chunk in np.array_split(order, _STEPS):
-            for s in chunk:
-                dim, level = divmod(int(s), LEVELS)
-                who = self.members[self.first[s] : self.first[s + 1]]
-                lower[who] += least[dim, level] - floor[dim]
-                slack[who] += most[dim, level] - least[dim, level]
-                left[who] -= best_left[dim]
+            who, begins = W.gather(self.members, self.first, chunk)
+            dim, level, n_each = chunk // LEVELS, chunk % LEVELS, np.diff(begins)
+            np.add.at(lower, who, np.repeat(least[dim, level] - floor[dim], n_each))
+            np.add.at(slack, who, np.repeat(most[dim, level] - least[dim, level], n_each))
+            np.subtract.at(left, who, np.repeat(best_left[dim], n_each))
             upper = lower + slack + left
             bar = np.partition(lower, n - k)[n - k] if n > k else np.iinfo(np.int64).min
             rows = np.flatnonzero(upper >= bar)
@@ -71,9 +71,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query, itself left out.
 
     Both have ``vec_id`` and ``v``, an array of integers; queries and vectors of
-    other lengths than most don't meet.  Ties go to the smaller ``vec_id``.
+    other lengths than most don't meet.  Ties go to the smaller ``vec_id``.  A repeated
+    query is asked once (with the least of its vectors), a repeated vector is ranked
+    once for each row.  Other columns don't matter, and no vectors or queries give no rows.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("v").alias("v"))
     vectors, queries = stored(vectors.select("vec_id", "v", F.size("v").alias("d")), "vectors"), stored(queries.select("vec_id", "v", F.size("v").alias("d")), "queries")
     n_blocks, n_sets = 1 + vectors.count() // BLOCK, 1 + queries.count() // QUERIES
     own = lambda n: F.pmod(F.xxhash64("vec_id", F.lit(7)), F.lit(n)).cast("int")

@@ -212,3 +212,25 @@ def test_pipeline_keeps_clean_documents(spark, docs):
         kept = stage(spark, kept, "")
         assert kept.columns == docs.columns
     assert kept.count() == docs.count() - 1
+
+
+def test_split_texts_keep_their_ids(spark):
+    texts = [(None, prose(1, 300)), (2**60 + 1, prose(2, 300)), (2**60 + 1, prose(2, 300)), (7, prose(3, 250)), (8, "short"), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = pieces.encode(docs, chunk=100, decoded=True).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == sorted((i or 0, t or "") for i, t in texts)
+
+
+def test_long_numbers_and_large_ids_in_personal_data(spark):
+    # Invented addresses, one with very many zeros.
+    rows = [(None, "10.0.0.1"), (2**60 + 1, f"x {'0' * 5000}10.0.0.1 y 1.2.3.{'9' * 5000}"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.n_ip) for r in personal.find(docs, personal.learn(docs)).collect()} == {(None, 1), (2**60 + 1, 1), (3, 0)}
+
+
+def test_a_repeated_query_is_asked_once(spark):
+    rows = [(i, [i, 1]) for i in range(10)] + [(0, [0, 1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, v array<long>").withColumn("part", F.lit(1))
+    found = topk.nearest(vectors, vectors.where("vec_id = 0")).collect()
+    assert [(r["rank"], r.vec_id) for r in sorted(found)] == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+    assert topk.nearest(vectors.where("false"), vectors).count() == topk.nearest(vectors, vectors.where("false")).count() == 0
