@@ -205,6 +205,8 @@ def pack_history_backfill(spark: SparkSession, src: str, history: DataFrame | No
     """
     h = history if history is not None else pack_history(spark, src)
     first_capture = scan_current(spark, src, "pack_captures").agg(F.min("captured_at")).first()[0]
+    if first_capture is None:
+        return h.select(*HISTORY_COLUMNS)
     frozen = (
         pack_assignments(spark, src)
         .withColumn("fc", ts(first_capture))
