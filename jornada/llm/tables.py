@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jornada.sources.sinks import new_folder
@@ -11,6 +11,20 @@ from jornada.sources.sinks import new_folder
 SENT_ROWS = 1_000_000
 
 
+#: Whole texts reach Python in batches of this many bytes.
+BATCH_BYTES = 1 << 22
+_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bounds the session's Arrow batches by size, unless it has a bound of its own.
+
+    Spark bounds them by rows alone, and ten thousand long texts can fill a worker's memory.
+    """
+    if spark.conf.get(_BATCHES, None) is None:
+        spark.conf.set(_BATCHES, str(BATCH_BYTES))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes a table to the session's shared folder and reads it back.
 
@@ -18,6 +32,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     with the table's true size.  The folder stays until the session's shared
     folder is cleared.
     """
+    bound_batches(df.sparkSession)
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

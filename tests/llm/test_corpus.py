@@ -8,12 +8,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from jornada.llm import bpe, fingerprints, labelled, neardups, packing, passages, personal, pieces, quality, token_counts, topk, toxicity, unigram
+from jornada.llm import bpe, fingerprints, labelled, neardups, packing, passages, personal, pieces, quality, tables, token_counts, topk, toxicity, unigram
 
 WORDS = [a + b for a in ("ba", "ce", "di", "fo", "gu", "ha", "je", "ki") for b in ("la", "mer", "nos", "pit", "ru", "sel", "tan", "vo")]
 
@@ -234,3 +235,26 @@ def test_a_repeated_query_is_asked_once(spark):
     found = topk.nearest(vectors, vectors.where("vec_id = 0")).collect()
     assert [(r["rank"], r.vec_id) for r in sorted(found)] == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
     assert topk.nearest(vectors.where("false"), vectors).count() == topk.nearest(vectors, vectors.where("false")).count() == 0
+
+
+def test_batches_of_whole_texts_are_bounded(spark, empty):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    tables.stored(empty, "none")
+    long = spark.range(2000, numPartitions=1).select(F.repeat(F.lit("long text "), 2000).alias("text"))
+    assert max(r.bytes for r in long.mapInArrow(sizes, "bytes long").collect()) < 2 * tables.BATCH_BYTES
+
+
+def test_all_stages_take_odd_rows_and_columns(spark, tmp_path):
+    # Invented texts, the toxic ones marked by a made-up word.
+    texts = [(i, prose(i, 60) + (" you grobnik" if i % 2 else "")) for i in range(200)] + [(500, None), (501, ""), (502, prose(0, 60)), (502, prose(0, 60))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("shared_spans", F.lit("x"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert found == {*range(0, 200, 2), 500, 501}
+    nothing = docs.where("false")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, nothing, str(tmp_path)).count() == 0
