@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jornada.config import RunConfig
 from jornada.plans import capital, hierarchy, leads, members, packs, partners, projects, receivables, usage
+from jornada.sources.sinks import read_if_stored
 
 #: Gives a daily product by its name.
 Source = Callable[[str], DataFrame]
@@ -60,6 +61,13 @@ def computed(spark: SparkSession, src: str, cfg: RunConfig) -> Source:
     return lambda name: builds[name](spark, src, cfg)
 
 
-def stored(spark: SparkSession, store: str, lo: dt.date, hi: dt.date) -> Source:
-    """The stored days ``lo..hi`` of the products under ``store``."""
-    return lambda name: days_between(spark.read.parquet(f"{store}/{name}"), lo, hi)
+def stored(spark: SparkSession, store: str, lo: dt.date, hi: dt.date, like: Source) -> Source:
+    """The stored days ``lo..hi`` of the products under ``store``.
+
+    A product that never had a row has no files; ``like`` tells its columns.
+    """
+    def product(name: str) -> DataFrame:
+        table = read_if_stored(spark, f"{store}/{name}")
+        return like(name).limit(0) if table is None else days_between(table, lo, hi)
+
+    return product
