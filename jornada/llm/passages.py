@@ -7,10 +7,13 @@ over the values.  Only nodes wide enough for a passage matter, about two for
 each passage length.  A first pass over the texts finds the signatures that
 several documents have, a second one keeps their windows.
 
-Documents are first compared with the earliest one that has a signature, which
-settles all copies of a common passage at once.  That one may hold only a part
-of what two later documents share.  So windows that no passage found covers are
-compared with all others of their signature, in blocks of a bounded size.
+Documents are compared with the earliest one that has a signature, which settles
+all copies of a common passage at once.  That one may hold only a part of what
+two later documents share, such as a common line.  So windows that no passage
+found covers get finer signatures, which also tell what stands at some distance,
+and are compared with the earliest document that has those: first half a passage
+away, then at both ends of each stretch as long as a passage.  The work stays in
+proportion to the windows, however many documents have a line in common.
 """
 
 from __future__ import annotations
@@ -30,8 +33,8 @@ WORDS = 50
 HASHES = 4
 #: Two stretches with this share of each one's shingles in common have a Jaccard similarity of 0.75.
 _ALIKE, _OF = 6, 7
-#: Windows of one signature that a task compares with as many others.
-_BLOCK = 2000
+#: A signature with more than this share of all windows has them dealt to so many tasks.
+_HOT, _PARTS = 1 / 1000, 100
 
 
 def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -180,9 +183,11 @@ def _compared(docs: DataFrame, places: DataFrame, n_words: int) -> DataFrame:
     own = texts.join(sent(places.select(*pair, "start", "end"), n), "doc_id").select(*pair, "start", part("text", "start", "end"))
     theirs = texts.toDF("source_id", "s_text").join(sent(places.select(*pair, "s_start", "s_end"), n), "source_id").select(*pair, part("s_text", "s_start", "s_end"))
 
+    least = _ALIKE * (n_words - W.SHINGLE_WORDS + 1) // _OF
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
-            out = []
+            x, out = x[_OF * _in_common(x.text, x.s_text) >= _ALIKE * least], []
             for doc, source, begin, (own, starts, ends), (other, _, _) in zip(x.doc_id, x.source_id, x.start, _words(x.text), _words(x.s_text), strict=True):
                 out += [(doc, begin + starts[i], begin + ends[j - 1], source) for i, j in same_words(own, other, n_words)]
             yield pd.DataFrame(out, columns=["doc_id", "start", "end", "source_id"])
@@ -196,66 +201,72 @@ def _hull(places: DataFrame) -> DataFrame:
     return places.groupBy("doc_id", "source_id").agg(*ends)
 
 
-def _others(docs: DataFrame, hits: DataFrame, rest: DataFrame, n_words: int) -> DataFrame:
-    """For each window of ``rest``, the first document of each block that has a passage there too.
+def _joined(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``keys``, a stored table of signatures with ``n``, the most rows each may have.
 
-    A task gets one block of a signature's windows and one of those in ``rest``,
-    or all windows of many rare signatures.
+    It is a sorted join at every size.  The few signatures with a large share of
+    all rows are marked beforehand, and their rows spread over many tasks.
     """
-    blocks = lambda n: F.ceil(F.col(n) / _BLOCK).cast("int").alias(n)
-    open_ = rest.groupBy("key").agg(F.count("*").alias("n_y"), F.max("doc_id").alias("last"))
-    earlier = hits.join(open_, "key").where("doc_id < last").groupBy("key", "n_y", "last").agg(F.count("*").alias("n_x"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    # The earliest document has been compared: without another one, nothing is left to do.
-    groups = stored(earlier.where("a != b").select("key", "last", blocks("n_x"), blocks("n_y")), "groups")
-    of = lambda rows, is_open: rows.join(groups, "key").where(F.lit(is_open) | (F.col("doc_id") < F.col("last"))).select("key", "doc_id", "at", "start", "end", "n_x", "n_y", F.lit(is_open).alias("open"))
-    rows = stored(of(hits, False).union(of(rest, True)), "open_windows")
-    n = rows.count()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = texts.join(sent(rows, n), "doc_id").withColumn("text", F.col("text").substr(F.col("start") + 1, F.col("end") - F.col("start")))
-    own = F.pmod(F.xxhash64("doc_id", "at"), F.when(F.col("open"), F.col("n_y")).otherwise(F.col("n_x")))
-    other = F.explode(F.sequence(F.lit(0), F.when(F.col("open"), F.col("n_x")).otherwise(F.col("n_y")) - 1))
-    task = F.when((F.col("n_x") == 1) & (F.col("n_y") == 1), F.pmod(F.xxhash64("key"), F.lit(n // _BLOCK + 1))).otherwise(F.col("key")).alias("task")
-    rows = rows.select("key", "doc_id", "start", "end", "text", "open", task, own.alias("own"), other.alias("other"))
-    rows = rows.withColumn("x", F.when(F.col("open"), F.col("other")).otherwise(F.col("own"))).withColumn("y", F.when(F.col("open"), F.col("own")).otherwise(F.col("other")))
-    least = _ALIKE * (n_words - W.SHINGLE_WORDS + 1) // _OF
+    total = keys.agg(F.sum("n")).first()[0] or 0
+    hot = F.col("n") > total * _HOT  # true for fewer than 1 / _HOT signatures
+    part = F.when(F.col("hot"), F.pmod(F.xxhash64("doc_id", "at"), F.lit(_PARTS)).cast("int")).otherwise(0)
+    rows = rows.join(F.broadcast(keys.where(hot).select("key", F.lit(True).alias("hot"))), "key", "left").withColumn("part", part).drop("hot")
+    parts = F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(_PARTS - 1))).otherwise(F.array(F.lit(0))))
+    return rows.join(keys.withColumn("part", parts).hint("merge"), ["key", "part"]).drop("part")
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["key", "doc_id"], ignore_index=True)
-        words = [x[0] for x in _words(rows.text)]
-        shingles = [_shingles(x) for x in words]
-        docs, is_open, out = rows.doc_id.to_numpy(), rows.open.to_numpy(), []
-        for group in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(rows.key)) + 1):
-            sources = group[~is_open[group]]
-            if not len(sources):
-                continue
-            # An inverted index of the block: who holds each shingle.
-            sets = [np.unique(shingles[i]) for i in sources]
-            every, holder = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-            order = np.argsort(every)
-            different, first = np.unique(every[order], return_index=True)
-            holder, first = holder[order], np.append(first, len(order))
-            for i in group[is_open[group]]:
-                at = np.minimum(np.searchsorted(different, shingles[i]), len(different) - 1)
-                known = np.flatnonzero(different[at] == shingles[i])
-                holders, begins = W.gather(holder, first, at[known])
-                could = np.flatnonzero((np.bincount(holders, minlength=len(sets)) >= _ALIKE * least // _OF) & (docs[sources] < docs[i]))
-                if not len(could):
-                    continue
-                # Of a stretch under twice the least length, some part of that length has no more than all its gaps.
-                column = np.full(len(sets), len(could))
-                column[could] = np.arange(len(could))
-                alike = np.zeros((len(shingles[i]) + 1, len(could) + 1), np.int16)
-                alike[np.repeat(known, np.diff(begins)) + 1, column[holders]] = 1
-                alike = np.cumsum(alike[:, :-1], axis=0, dtype=np.int16)
-                dense = (alike[least:] - alike[:-least]).max(0, initial=0) >= least - 2 * least * (_OF - _ALIKE) // _OF
-                for j in sources[could[dense]]:
-                    if same_words(words[i], words[j], n_words):
-                        out.append((i, j))
-                        break
-        i, j = np.array(out, np.int64).reshape(-1, 2).T
-        return pd.DataFrame({"doc_id": docs[i], "source_id": docs[j], "start": rows.start.to_numpy()[i], "end": rows.end.to_numpy()[i], "s_start": rows.start.to_numpy()[j], "s_end": rows.end.to_numpy()[j]})
-
-    return rows.groupBy("task", "x", "y").applyInPandas(compare, "doc_id long, source_id long, start int, end int, s_start int, s_end int")
+
+def finer_windows(docs: DataFrame, places: DataFrame, pairs: list[tuple[int, int]], reach: int) -> DataFrame:
+    """The windows of ``places`` under finer signatures, one for each of the ``pairs`` that lies in the text.
+
+    A pair names two shingles by their distance from the window's own; the three
+    make up the signature.  ``around`` is equal for windows with the same shingles
+    up to ``reach`` on either side.
+    """
+    n = places.count()
+    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("at", "start", "end", "open")).alias("windows"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(sent(by_doc, n), "doc_id")
+    names = ["key", "doc_id", "at", "start", "end", "open", "around"]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in W.slices(batch.column("text")):
+                lists = batch.column("windows").slice(row, end - row)
+                text = np.repeat(np.arange(end - row), lists.value_lengths().to_numpy())
+                ids = batch.column("doc_id").slice(row, end - row).to_numpy()[text]
+                at, *others = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
+                words = W.split(data, offsets)
+                hashes, first = W.shingles(words)
+                letters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+                place = np.searchsorted(letters[words.starts], letters[offsets[text]] + at) - words.first[text] + first[text]
+                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(W.mix(hashes))))
+                around = sums[np.minimum(place + reach + 1, first[text + 1])] - sums[np.maximum(place - reach, first[text])]
+                columns = ids, at, *others, around.view(np.int64)
+                for i, j in pairs:
+                    inside = (place + i >= first[text]) & (place + j < first[text + 1])
+                    own = place[inside]
+                    key = W.mix(W.mix(W.mix(hashes[own + i]) + hashes[own]) + hashes[own + j]).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(key), *(pa.array(x[inside]) for x in columns)], names=names)
+
+    return texts.select("doc_id", "text", "windows").mapInArrow(find, "key long, doc_id long, at int, start int, end int, open boolean, around long")
+
+
+def _still_open(hits: DataFrame, found: DataFrame) -> DataFrame:
+    """Windows that no passage found covers (``open``), and those of earlier documents with the same signature.
+
+    Of the latter, one is enough where several have the same text ``around``.
+    """
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    covered = F.exists("spans", lambda s: (s["start"] <= F.col("at")) & (F.col("at") < s["end"]))
+    # The earliest document has been compared with all others.
+    rest = hits.where("doc_id != source_id").join(spans, "doc_id", "left")
+    around = F.col("around") if "around" in hits.columns else F.xxhash64("doc_id", "at").alias("around")
+    rest = stored(rest.select("key", "doc_id", "at", "start", "end", around, (F.col("open") & ~F.coalesce(covered, F.lit(False))).alias("open")), "rest")
+    keys = rest.groupBy("key").agg(F.min("doc_id").alias("first"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last"), F.count("*").alias("n"))
+    rest = _joined(rest, stored(keys.where("first < last").drop("first"), "signatures")).where("doc_id <= last")
+    rest = rest.groupBy("doc_id", "at", "around", "open").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    own = F.when(F.col("open"), F.struct("doc_id", "at"))
+    rest = rest.groupBy(own.alias("own"), "around", "open").agg(F.min(F.struct("doc_id", "at", "start", "end")).alias("x"))
+    return stored(rest.select("x.*", "open"), "open_windows")
 
 
 def shared_passages(docs: DataFrame, n_words: int = WORDS) -> DataFrame:
@@ -266,20 +277,37 @@ def shared_passages(docs: DataFrame, n_words: int = WORDS) -> DataFrame:
     don't count.  Needs distinct ``doc_id``s; rows without one, and null or short
     texts, share nothing.
     """
-    found = windows(docs, n_words)
-    shared = found.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id != last").drop("last")
-    shared = stored(shared, "signatures")
-    # Always a sorted join: it has the same cost per document at every size, and adaptive execution splits hot signatures.
-    hits = stored(found.join(shared.hint("merge"), "key"), "windows")
-    sources = hits.where("doc_id = source_id").groupBy("key").agg(F.min("start").alias("s_start"), F.max("end").alias("s_end"))
-    later = hits.where("doc_id != source_id")
-    first = _compared(docs, stored(_hull(later.join(sources.hint("merge"), "key")), "places"), n_words)
-
-    spans = first.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    covered = F.exists("spans", lambda s: (s["start"] <= F.col("at")) & (F.col("at") < s["end"]))
-    rest = stored(later.join(spans, "doc_id", "left").where(~F.coalesce(covered, F.lit(False))).select("key", "doc_id", "at", "start", "end"), "rest")
-    others = stored(_hull(_others(docs, hits, rest, n_words)), "places")
-    return first.union(_compared(docs, others, n_words)).distinct()
+    width = n_words - W.SHINGLE_WORDS + 1
+    half = width // 2
+    # Two distances on each side, so that a word added or missing in between does no harm.
+    halfway = [(0, half - 1), (0, half), (1 - half, 0), (-half, 0)]
+    ends = [(i, i + width - 1) for i in range(1 - width, 1)]
+    rows, found = windows(docs, n_words).withColumn("open", F.lit(True)), None
+    for finer in (halfway, ends, None):
+        keys = rows.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last"), F.count("*").alias("n"))
+        hits = stored(_joined(rows, stored(keys.where("source_id < last").drop("last"), "signatures")), "windows")
+        sources = hits.where("doc_id = source_id").groupBy("key").agg(F.min("start").alias("s_start"), F.max("end").alias("s_end"), F.first("n").alias("n"))
+        later = hits.where("open AND doc_id != source_id").drop("n")
+        new = _compared(docs, stored(_hull(_joined(later, stored(sources, "sources"))), "places"), n_words)
+        found = found.union(new) if found else new
+        if finer:
+            rows = stored(finer_windows(docs, _still_open(hits, found), finer, width), "finer")
+    return found.distinct()
+
+
+def _in_common(a: pd.Series, b: pd.Series) -> np.ndarray:
+    """How many shingles of each text of ``a`` its counterpart in ``b`` has too."""
+
+    def numbered(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        rows, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for row, end, data, offsets in W.slices(pa.array(texts, pa.string())):
+            one, first = W.shingles(W.split(data, offsets))
+            rows.append(np.repeat(np.arange(row, end), np.diff(first)))
+            hashes.append(W.mix(one + W.mix(rows[-1].astype(np.uint64))))
+        return np.concatenate(rows), np.concatenate(hashes)
+
+    rows, hashes = numbered(a)
+    return np.bincount(rows[np.isin(hashes, numbered(b)[1])], minlength=len(a))
 
 
 def _words(texts: pd.Series) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:

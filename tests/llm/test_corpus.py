@@ -118,6 +118,23 @@ def test_a_passage_is_found_behind_documents_with_parts_of_it(spark):
     assert {(r.doc_id, r.source_id) for r in found} == {(i + 3, i + 2) for i in range(0, 120, 4)}
 
 
+def test_a_passage_is_found_behind_a_common_line_of_almost_its_length(spark):
+    line, rows = prose(900, 48).split(), []
+    for i in range(0, 60, 2):
+        more = prose(1000 + i, 14).split()
+        # Two documents share 62 words; all of them share 48.
+        rows += [(i + k, " ".join([prose(2000 + i + k, 60), *line, *more, prose(3000 + i + k, 60)])) for k in range(2)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(i + 1, i) for i in range(0, 60, 2)} <= {(r.doc_id, r.source_id) for r in found}
+
+
+def test_a_frequent_signature_is_joined_once_however_it_is_spread(spark):
+    rows = spark.range(3000).selectExpr("id AS doc_id", "int(id) AS at", "IF(id < 2900, 1L, id) AS key")
+    keys = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    found = passages._joined(rows, keys)
+    assert found.count() == 3000 and found.where("key = 1 AND first = 0").count() == 2900
+
+
 def test_a_passage_is_found_with_a_word_added_or_missing(spark):
     rows = []
     for i in range(0, 90, 3):
