@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from jornada.sources.schemas import schema_of
 from jornada.sources.sinks import read_if_stored
@@ -13,15 +14,14 @@ def stream_table(
 ) -> DataFrame:
     """A file stream over the Parquet files of one table in ``folder``.
 
-    ``pattern`` selects the table's files (default ``<name>.parquet``, or every
-    file when the folder holds only that table's batches).
+    ``pattern`` names the table in a folder of several tables: a single file, or
+    a folder of files.  Without it, every file of ``folder`` belongs to the table.
     """
     r = spark.readStream.schema(schema_of(name))
-    if pattern is not None:
-        r = r.option("pathGlobFilter", pattern)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+    # In braces the name is a pattern, which may match a file; a plain path has to be a folder.
+    return r.parquet(folder if pattern is None else f"{folder.rstrip('/')}/{{{pattern}}}")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -37,8 +37,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    return read_if_stored(spark, path, schema)
+def read_batches(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """All that the micro-batches have written, which is nothing before the first row has arrived."""
+    rows = read_if_stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def run_until_caught_up(query) -> None:

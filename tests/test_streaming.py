@@ -121,3 +121,25 @@ def test_pack_changes_match_history(spark, src, tmp_path):
     kinds = {r.change for r in got.select("change").distinct().collect()}
     assert kinds <= {"insert", "update", "delete"}
     assert got.where(F.col("change") == "insert").count() > 0
+
+
+STREAMS = {
+    "lead_history": jobs.stream_lead_arrivals,
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_table_may_be_a_folder_of_files(spark, small_src, tmp_path, name):
+    """The same rows come out whether a table is one file or a folder of several; an empty folder has none."""
+    for table in {name, "company_history"}:
+        rows = pq.read_table(os.path.join(small_src, f"{table}.parquet"))
+        os.makedirs(tmp_path / "tables" / f"{table}.parquet")
+        for i in range(3):
+            part = rows.take([n for n in range(rows.num_rows) if n % 3 == i])
+            pq.write_table(part, tmp_path / "tables" / f"{table}.parquet" / f"part-{i}.parquet")
+    got = rows_of_spark(STREAMS[name](spark, str(tmp_path / "tables")))
+    assert got
+    assert got == rows_of_spark(STREAMS[name](spark, small_src))
+
+    os.makedirs(tmp_path / "nothing" / f"{name}.parquet")
+    assert not rows_of_spark(STREAMS[name](spark, str(tmp_path / "nothing")))
