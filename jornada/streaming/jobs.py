@@ -251,8 +251,8 @@ def pack_changes_stream(
 
     stream = stream_table(spark, folder, "pack_captures", files_per_batch, pattern)
     _start(stream, apply, f"{work}/checkpoint", mode="append")
-    log = spark.read.schema(packs.LOG_SCHEMA).parquet(f"{state}/log").select("run").distinct()
-    ev = spark.read.schema(EVENT_SCHEMA).parquet(f"{work}/events")
+    log = read_batches(spark, f"{state}/log", packs.LOG_SCHEMA).select("run").distinct()
+    ev = read_batches(spark, f"{work}/events", EVENT_SCHEMA)
     return ev.join(log, "run", "left_semi").select("captured_at", "contract_id", "change").distinct()
 
 
