@@ -126,6 +126,7 @@ def test_pack_changes_match_history(spark, src, tmp_path):
 STREAMS = {
     "lead_history": jobs.stream_lead_arrivals,
     "account_moves": jobs.stream_posted_invoice_totals,
+    "usage_documents": jobs.stream_usage_first_seen,
     "pack_captures": jobs.stream_pack_changes,
 }
 
