@@ -10,7 +10,7 @@ So every text is tokenised once, and only the last sequence needs padding.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,11 @@ def _cut(doc: int | None, ids: bytes, at: int, length: int) -> Iterator[tuple[in
         start += size
 
 
+def _id_lists(pieces: Sequence[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(x) // 4 for x in pieces)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(pieces), "<i4")))
+
+
 def pack(docs: DataFrame, vocabulary_path: str | None = None, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
     """Pieces of the sequences that hold all documents; needs ``doc_id`` and ``text``.
 
@@ -43,24 +48,25 @@ def pack(docs: DataFrame, vocabulary_path: str | None = None, length: int = LENG
     ``end_id`` alone, and repeated rows are documents of their own.  A piece
     has ``doc_id``, ``start`` (its document's ids before it), ``length``,
     ``ids_crc32`` (of its ids as little-endian unsigned 32-bit numbers),
-    ``doc_tokens``, ``sequence_id`` and ``offset`` (its place there).  Sequences
-    have no gaps, and all but the last are full.
+    ``doc_tokens``, ``sequence_id``, ``offset`` (its place there) and ``ids``.
+    Sequences have no gaps, and all but the last are full: a sequence is the
+    ``ids`` of its pieces by ``offset``.
     """
     output_root(docs.sparkSession)
     vocabulary = read_vocabulary(vocabulary_path)
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, sequence long, offset long, ids binary"
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, sequence long, offset long, full boolean, ids array<int>"
 
     def cut_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, part, at, held = known_words(vocabulary), TaskContext.get().partitionId(), 0, []
 
-        def rows(pieces: list[tuple], keep_ids: bool) -> pa.RecordBatch:
+        def rows(pieces: list[tuple], full: bool) -> pa.RecordBatch:
             doc, start, size, ids, total, sequence, offset = zip(*pieces, strict=True)
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(size, pa.int64()),
                     pa.array(map(zlib.crc32, ids), pa.int64()), pa.array(total, pa.int64()),
                     pa.array([part] * len(doc), pa.int32()), pa.array(sequence, pa.int64()), pa.array(offset, pa.int64()),
-                    pa.array(ids if keep_ids else [None] * len(doc), pa.binary()),
+                    pa.array([full] * len(doc)), _id_lists(ids),
                 ],
                 names=[x.split()[0] for x in schema.split(", ")],
             )
@@ -79,39 +85,41 @@ def pack(docs: DataFrame, vocabulary_path: str | None = None, length: int = LENG
                     at += len(own) // 4
                 full = [x for x in held if x[5] < at // length]
                 if full:
-                    yield rows(full, False)
+                    yield rows(full, True)
                 held = held[len(full) :]
         if held:
-            yield rows(held, True)
+            yield rows(held, False)
 
     pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut_part, schema).checkpoint()
 
-    # One row for each task; ``full`` and ``left`` are what lies before its part.
+    # One row for each task, with the full sequences and the ids left over that lie before its part.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = pieces.groupBy("part").agg(
-        F.coalesce(F.max(F.when(F.col("ids").isNull(), F.col("sequence") + 1)), F.lit(0)).alias("n_full"),
-        F.coalesce(F.sum(F.when(F.col("ids").isNotNull(), F.col("length"))), F.lit(0)).alias("n_left"),
+        F.coalesce(F.max(F.when(F.col("full"), F.col("sequence") + 1)), F.lit(0)).alias("n_full"),
+        F.coalesce(F.sum(F.when(~F.col("full"), F.col("length"))), F.lit(0)).alias("n_left"),
     )
     parts = parts.select(
         "part",
-        F.coalesce(F.sum("n_full").over(before), F.lit(0)).alias("full"),
-        F.coalesce(F.sum("n_left").over(before), F.lit(0)).alias("left"),
+        F.coalesce(F.sum("n_full").over(before), F.lit(0)).alias("full_before"),
+        F.coalesce(F.sum("n_left").over(before), F.lit(0)).alias("left_before"),
         F.sum("n_full").over(Window.partitionBy()).alias("all_full"),
     )
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
     def cut_left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            out, lists = [], []
             for x in batch.to_pylist():
-                for _, start, size, ids, sequence, offset in _cut(None, x["ids"], x["at"], length):
+                for _, start, size, ids, sequence, offset in _cut(None, np.array(x["ids"], "<i4").tobytes(), x["at"], length):
                     out.append((x["doc_id"], x["start"] + start, size, zlib.crc32(ids), x["doc_tokens"], x["all_full"] + sequence, offset))
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out, strict=True)] if out else [pa.array([], pa.int64())] * 7, names=[*columns, "sequence_id", "offset"])
-
-    placed = pieces.join(parts, "part")
-    whole = placed.where(F.col("ids").isNull()).select(*columns, (F.col("full") + F.col("sequence")).alias("sequence_id"), "offset")
-    left = placed.where(F.col("ids").isNotNull()).select(*columns, "ids", "all_full", (F.col("left") + F.col("offset")).alias("at"))
-    return whole.unionByName(left.mapInArrow(cut_left, ", ".join(f"{x} long" for x in [*columns, "sequence_id", "offset"])))
+                    lists.append(ids)
+            numbers = [pa.array(x, pa.int64()) for x in zip(*out, strict=True)] if out else [pa.array([], pa.int64())] * 7
+            yield pa.RecordBatch.from_arrays([*numbers, _id_lists(lists)], names=[*columns, "sequence_id", "offset", "ids"])
+
+    placed = pieces.join(F.broadcast(parts), "part")
+    whole = placed.where("full").select(*columns, (F.col("full_before") + F.col("sequence")).alias("sequence_id"), "offset", "ids")
+    left = placed.where("NOT full").select(*columns, "ids", "all_full", (F.col("left_before") + F.col("offset")).alias("at"))
+    return whole.unionByName(left.mapInArrow(cut_left, ", ".join(f"{x} long" for x in [*columns, "sequence_id", "offset"]) + ", ids array<int>"))
 
 
 def packed_documents(spark, source_dir: str) -> DataFrame:

@@ -47,6 +47,7 @@ def test_packing_holds_every_id_once(docs, empty):
     rows = packing.pack(docs, length=64).orderBy("sequence_id", "offset").collect()
     assert sum(r.length for r in rows) == sum(len(ids[r.doc_id]) for r in docs.collect())
     for r in rows:
+        assert r.ids == ids[r.doc_id][r.start : r.start + r.length].tolist()
         assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start : r.start + r.length].tobytes()) and r.doc_tokens == len(ids[r.doc_id])
     sizes = []
     for _, group in itertools.groupby(rows, key=lambda r: r.sequence_id):
