@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 
@@ -28,3 +29,14 @@ def test_matches_reference_sql(spark, src, duck, name, fn, sql):
         assert_same_bag(fn(spark, odd), duck_for(odd), sql)
     else:
         assert_same_bag(fn(spark, src), duck, sql)
+
+
+def daily_broadcasts(df, capsys) -> list[str]:
+    """Joins on a day and an id that send one side whole to every task."""
+    df.explain()
+    return re.findall(r"BroadcastHashJoin \[(?=[^\]]*\bdata#)[^\]]*, [^\]]*\]", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("fn", [h.company_hierarchy_daily])
+def test_rows_per_day_are_never_broadcast(spark, src, capsys, fn):
+    assert not daily_broadcasts(fn(spark, src), capsys)
