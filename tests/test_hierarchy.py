@@ -37,6 +37,6 @@ def daily_broadcasts(df, capsys) -> list[str]:
     return re.findall(r"BroadcastHashJoin \[(?=[^\]]*\bdata#)[^\]]*, [^\]]*\]", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("fn", [h.company_hierarchy_daily])
+@pytest.mark.parametrize("fn", [h.company_hierarchy_daily, h.region_rollup])
 def test_rows_per_day_are_never_broadcast(spark, src, capsys, fn):
     assert not daily_broadcasts(fn(spark, src), capsys)
