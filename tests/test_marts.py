@@ -10,6 +10,7 @@ import pytest
 from jornada.config import RunConfig
 from jornada.plans import hierarchy, map_mart, marts, packs, refresh
 from jornada.sources.schemas import DDL
+from tests.test_hierarchy import daily_broadcasts
 
 START, END = dt.datetime(2024, 1, 1), dt.datetime(9999, 12, 31)
 FIRST, LAST = dt.date(2024, 6, 28), dt.date(2024, 6, 30)
@@ -132,3 +133,8 @@ def test_nightly_run_counts_rows_and_reconciles(spark, tmp_path):
     found = {(r["product"], r.data.day): r["rows"] for r in refresh.nightly_run(spark, write(spark, tmp_path, tables), RUN).collect()}
     assert found["reconcile_communities", 30] == 0
     assert (found["community_mart", 29], found["community_mart", 30], found["open_communities", 30], found["map_pins_mart", 30]) == (3, 4, 3, 2)
+
+
+def test_marts_never_broadcast_rows_per_day(spark, small_src, capsys):
+    mart = marts.community_mart(spark, small_src)
+    assert not daily_broadcasts(mart, capsys)
