@@ -10,6 +10,7 @@ import pytest
 from jornada.config import RunConfig
 from jornada.plans import hierarchy, map_mart, marts, packs, refresh
 from jornada.sources.schemas import DDL
+from jornada.sources.sinks import store_table
 from tests.test_hierarchy import daily_broadcasts
 
 START, END = dt.datetime(2024, 1, 1), dt.datetime(9999, 12, 31)
@@ -138,3 +139,5 @@ def test_nightly_run_counts_rows_and_reconciles(spark, tmp_path):
 def test_marts_never_broadcast_rows_per_day(spark, small_src, capsys):
     mart = marts.community_mart(spark, small_src)
     assert not daily_broadcasts(mart, capsys)
+    open_now = store_table(spark, marts.open_from_mart(mart), "open_now")
+    assert not daily_broadcasts(marts.deltas_from_open(open_now, open_now), capsys)
