@@ -139,5 +139,6 @@ def test_nightly_run_counts_rows_and_reconciles(spark, tmp_path):
 def test_marts_never_broadcast_rows_per_day(spark, small_src, capsys):
     mart = marts.community_mart(spark, small_src)
     assert not daily_broadcasts(mart, capsys)
+    assert not daily_broadcasts(marts.open_from_mart(mart), capsys)
     open_now = store_table(spark, marts.open_from_mart(mart), "open_now")
     assert not daily_broadcasts(marts.deltas_from_open(open_now, open_now), capsys)
