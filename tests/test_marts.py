@@ -141,4 +141,7 @@ def test_marts_never_broadcast_rows_per_day(spark, small_src, capsys):
     assert not daily_broadcasts(mart, capsys)
     assert not daily_broadcasts(marts.open_from_mart(mart), capsys)
     open_now = store_table(spark, marts.open_from_mart(mart), "open_now")
-    assert not daily_broadcasts(marts.deltas_from_open(open_now, open_now), capsys)
+    deltas = marts.deltas_from_open(open_now, open_now)
+    assert not daily_broadcasts(deltas, capsys)
+    totals = marts.control_source(spark, small_src)
+    assert not daily_broadcasts(marts.reconcile(totals, deltas, LAST), capsys)
