@@ -4,7 +4,8 @@ Each round is a join plus an aggregate over the whole edge set; the driver
 only reads one count per round to decide whether to stop.  Every round's
 state is checkpointed to the session's checkpoint folder, which cuts the
 lineage (a plan that grows with each round) and lets a lost executor recompute
-from the last checkpoint instead of from the first round.
+from the last checkpoint instead of from the first round.  All joins are merge
+joins: a broadcast would take the labels through the driver in every round.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def follow_links(nodes: DataFrame, node: str = "id", nxt: str = "nxt") -> DataFr
     Returns ``node, end_id, depth, cyclic``; ``end_id`` and ``depth`` are NULL
     for cyclic walks.
     """
-    known = nodes.select(F.col(node).alias("__k")).distinct().withColumn("__known", F.lit(True))
+    known = nodes.select(F.col(node).alias("__k")).distinct().withColumn("__known", F.lit(True)).hint("merge")
     s = nodes.select(F.col(node).alias("n"), F.col(nxt).alias("p")).join(
         known, F.col("p") == F.col("__k"), "left"
     )
@@ -53,7 +54,7 @@ def follow_links(nodes: DataFrame, node: str = "id", nxt: str = "nxt") -> DataFr
         look = state.select(
             F.col("n").alias("q"), F.col("ptr").alias("q_ptr"), F.col("dist").alias("q_dist"),
             F.col("root").alias("q_root"), F.col("done").alias("q_done"),
-        )
+        ).hint("merge")
         pending = state.where(~F.col("done")).join(look, F.col("ptr") == F.col("q"), "inner")
         stepped = pending.select(
             "n",
@@ -89,9 +90,9 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     m = _cut(m)
     label = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:
-        glabel = m.join(label, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        best = m.join(glabel, "grp").groupBy("node").agg(F.min("glabel").alias("cand"))
-        new = label.join(best, "node", "left").select(
+        glabel = m.join(label.hint("merge"), "node").groupBy("grp").agg(F.min("label").alias("glabel"))
+        best = m.join(glabel.hint("merge"), "grp").groupBy("node").agg(F.min("glabel").alias("cand"))
+        new = label.join(best.hint("merge"), "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
             (F.col("cand") < F.col("label")).alias("__changed"),
         )
@@ -101,7 +102,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
         if changed == 0:
             break
     sizes = label.groupBy("label").agg(F.count("*").alias("size"))
-    return label.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    return label.join(sizes.hint("merge"), "label").select("node", F.col("label").alias("component"), "size")
 
 
 def reachable(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -119,10 +120,10 @@ def reachable(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame
         step += 1
         nxt = (
             frontier.select("a", F.col("b").alias("m"))
-            .join(e.select(F.col("a").alias("m"), F.col("b").alias("b")), "m")
+            .join(e.select(F.col("a").alias("m"), F.col("b").alias("b")).hint("merge"), "m")
             .select("a", "b")
             .distinct()
-            .join(seen.select("a", "b"), ["a", "b"], "left_anti")
+            .join(seen.select("a", "b").hint("merge"), ["a", "b"], "left_anti")
             .withColumn("distance", F.lit(step))
         )
         nxt = _cut(nxt)

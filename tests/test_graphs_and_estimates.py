@@ -6,6 +6,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
+from jornada.operators import graph
 from jornada.plans import capital, leads, packs, partners, pin_model, places
 from jornada.sources.tables import scan_current
 
@@ -129,3 +130,11 @@ def test_pin_model_beats_chance_on_held_out_places(spark):
     assert auc >= 0.75
     again = {r.place_id: r.probability for r in pin_model.pin_activation_model(spark, src).collect()}
     assert again == {r.place_id: r.probability for r in out.collect()}
+
+
+def test_clusters_send_no_labels_through_the_driver(spark, small_src, monkeypatch, capsys):
+    cut = graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: (df.explain(), cut(df))[1])
+    places.place_address_clusters(spark, small_src).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
