@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 
 from jornada.config import RunConfig
-from jornada.plans import hierarchy, map_mart, marts, packs, refresh
+from jornada.plans import hierarchy, map_mart, marts, members, packs, refresh
 from jornada.sources.schemas import DDL
 from jornada.sources.sinks import store_table
 from tests.test_hierarchy import daily_broadcasts
@@ -145,3 +146,9 @@ def test_marts_never_broadcast_rows_per_day(spark, small_src, capsys):
     assert not daily_broadcasts(deltas, capsys)
     totals = marts.control_source(spark, small_src)
     assert not daily_broadcasts(marts.reconcile(totals, deltas, LAST), capsys)
+
+
+@pytest.mark.parametrize("fn", [members.members_daily, members.guests_daily, marts.community_source_totals])
+def test_partner_versions_are_never_broadcast(spark, small_src, capsys, fn):
+    fn(spark, small_src).explain()
+    assert not re.findall(r"BroadcastHashJoin \[pid#", capsys.readouterr().out)
