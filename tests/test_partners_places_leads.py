@@ -1,7 +1,9 @@
 import pytest
 
+from jornada.config import DEFAULT
 from jornada.plans import leads, partners, places
-from tests.compare import assert_same_bag
+from jornada.plans.products import days_between
+from tests.compare import assert_same_bag, rows_of_spark
 
 CASES = [
     ("partner_daily", partners.partner_daily, partners.PARTNER_DAILY_SQL),
@@ -19,3 +21,9 @@ CASES = [
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, src, duck, name, fn, sql):
     assert_same_bag(fn(spark, src), duck, sql)
+
+
+def test_partners_of_former_companies_stay_in_a_refreshed_window(spark, small_src):
+    window = DEFAULT.window()
+    full = days_between(partners.company_partner_daily(spark, small_src), window.calendar_start, window.calendar_end)
+    assert rows_of_spark(partners.company_partner_daily(spark, small_src, window)) == rows_of_spark(full)
