@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 
 from jornada.config import DEFAULT
+from jornada.operators.temporal import SPAN_DAYS, deal_by_days, expand_days
 from jornada.plans import leads, partners, places
 from jornada.plans.products import days_between
 from tests.compare import assert_same_bag, rows_of_spark
@@ -23,6 +26,14 @@ def test_matches_reference_sql(spark, src, duck, name, fn, sql):
     assert_same_bag(fn(spark, src), duck, sql)
 
 
+def test_partners_move_once_for_each_span_of_days(spark):
+    day = lambda d: dt.date(2024, 1, 1) + dt.timedelta(days=d)
+    ranges = spark.createDataFrame([(1, day(0), day(99)), (2, day(5), day(5))], "id long, first_day date, last_day date")
+    dealt = deal_by_days(ranges)
+    assert dealt.count() <= 100 / SPAN_DAYS + 2
+    assert rows_of_spark(expand_days(dealt)) == rows_of_spark(expand_days(ranges))
+
+
 def test_partners_of_former_companies_stay_in_a_refreshed_window(spark, small_src):
     window = DEFAULT.window()
     full = days_between(partners.company_partner_daily(spark, small_src), window.calendar_start, window.calendar_end)
