@@ -26,6 +26,18 @@ def test_matches_reference_sql(spark, src, duck, name, fn, sql):
     assert_same_bag(fn(spark, src), duck, sql)
 
 
+def moved_before_days(df, capsys) -> bool:
+    """Whether no row is moved any more once ranges have become rows per day."""
+    df.explain()
+    plan = capsys.readouterr().out
+    return "Exchange" not in plan[:plan.index("Generate explode(")]
+
+
+@pytest.mark.parametrize("fn", [leads.leads_daily])
+def test_leads_are_moved_before_they_become_days(spark, src, capsys, fn):
+    assert moved_before_days(fn(spark, src), capsys)
+
+
 def test_partners_move_once_for_each_span_of_days(spark):
     day = lambda d: dt.date(2024, 1, 1) + dt.timedelta(days=d)
     ranges = spark.createDataFrame([(1, day(0), day(99)), (2, day(5), day(5))], "id long, first_day date, last_day date")
