@@ -33,7 +33,7 @@ def moved_before_days(df, capsys) -> bool:
     return "Exchange" not in plan[:plan.index("Generate explode(")]
 
 
-@pytest.mark.parametrize("fn", [leads.leads_daily])
+@pytest.mark.parametrize("fn", [leads.lead_attribute_pivot, leads.leads_daily])
 def test_leads_are_moved_before_they_become_days(spark, src, capsys, fn):
     assert moved_before_days(fn(spark, src), capsys)
 
