@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from jornada.config import DEFAULT
-from jornada.plans import capital, corrections
-from jornada.sources.sinks import correct_days, new_folder, replace_days, store_daily
+from jornada.plans import capital, corrections, quality
+from jornada.sources.sinks import correct_days, new_folder, replace_days, store_daily, write_together
 from jornada.sources.tables import scan_current
 from tests.compare import rows_of_spark
 
@@ -69,3 +71,17 @@ def test_late_moves_correct_old_days_of_share_capital(spark, small_src):
     whole = capital.share_capital_daily(spark, small_src)
     assert rows_of_spark(spark.read.parquet(path).select(whole.columns)) == rows_of_spark(whole)
     assert corrections.correct_share_capital(spark, small_src, path, moves.where(late)).isEmpty()
+
+
+def test_independent_tables_are_written_at_the_same_time(spark, small_src, monkeypatch):
+    both = threading.Barrier(2, timeout=60)  # one after the other, the first would never end
+    monkeypatch.setattr(quality, "write_table", lambda df, path: both.wait())
+    quality.clean_sources(spark, small_src, "nowhere", ["memberships", "postcodes"])
+
+
+def test_a_failed_write_is_raised(spark):
+    def fail() -> None:
+        raise ValueError("no such table")
+
+    with pytest.raises(ValueError, match="no such table"):
+        write_together(spark, [fail, lambda: None])
