@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from jornada.config import DEFAULT
 from jornada.operators.temporal import SPAN_DAYS, deal_by_days, expand_days
@@ -38,6 +39,10 @@ def test_leads_are_moved_before_they_become_days(spark, src, capsys, fn):
     assert moved_before_days(fn(spark, src), capsys)
 
 
+def test_small_ranges_of_leads_become_days_in_many_tasks(spark, src):
+    assert leads.lead_attribute_pivot(spark, src).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_partners_move_once_for_each_span_of_days(spark):
     day = lambda d: dt.date(2024, 1, 1) + dt.timedelta(days=d)
     ranges = spark.createDataFrame([(1, day(0), day(99)), (2, day(5), day(5))], "id long, first_day date, last_day date")
